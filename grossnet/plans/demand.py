@@ -12,9 +12,9 @@ of ``horizon`` months before the cutoff, every candidate is scored on the
 months up to the cutoff with the error measure the forecasts are judged by
 (absolute error over total forecast), and the best candidate is used.  Only
 sales dated before the cutoff are read.  Signals are conditional sums in one
-aggregation per pair, and the backtest scores all candidates in one more, so
-the job is two shuffles whatever the data size; only the score row (one
-number per candidate) reaches the Spark driver.
+aggregation per pair, and the backtest scores the candidates in two more (weights,
+then scale and rounding), so the job's shuffles do not grow with the data;
+only the score rows (two numbers per candidate) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -79,14 +79,8 @@ def _predict(weights: tuple[float, float, float], scale: float, rounding: str =
     return whole.cast("bigint")
 
 
-def choose_blend(sales: DataFrame, cutoff: dt.date, horizon: int) -> tuple[tuple[float, float, float], float, str]:
-    """Pick weights, scale and rounding by the error on the ``horizon`` months before ``cutoff``."""
-    origin = _month(cutoff, -horizon)
-    sig = signals(sales, origin, horizon)
-    actual = sales.where((F.col("date") >= F.lit(origin)) & (F.col("date") < F.lit(cutoff))).select(
-        *PAIR, "date", F.col("sold_quantity").alias("_actual"))
-    rows = sig.join(actual, [*PAIR, "date"], "left").withColumn("_actual", F.coalesce("_actual", F.lit(0)))
-    candidates = [(w, s, r) for w in WEIGHTS for s in SCALES for r in ROUNDINGS]
+def _best(rows: DataFrame, candidates: list[tuple]) -> tuple:
+    """The candidate with the lowest absolute error over total forecast, all scored in one aggregation."""
     aggs = []
     for i, (w, s, r) in enumerate(candidates):
         f = _predict(w, s, r)
@@ -97,8 +91,18 @@ def choose_blend(sales: DataFrame, cutoff: dt.date, horizon: int) -> tuple[tuple
         err, fc = scores[f"e{i}"], scores[f"f{i}"]
         return float("inf") if not fc else err / fc
 
-    best = min(range(len(candidates)), key=score)
-    return candidates[best]
+    return candidates[min(range(len(candidates)), key=score)]
+
+
+def choose_blend(sales: DataFrame, cutoff: dt.date, horizon: int) -> tuple[tuple[float, float, float], float, str]:
+    """Pick weights, then scale and rounding, by the error on the ``horizon`` months before ``cutoff``."""
+    origin = _month(cutoff, -horizon)
+    sig = signals(sales, origin, horizon)
+    actual = sales.where((F.col("date") >= F.lit(origin)) & (F.col("date") < F.lit(cutoff))).select(
+        *PAIR, "date", F.col("sold_quantity").alias("_actual"))
+    rows = sig.join(actual, [*PAIR, "date"], "left").withColumn("_actual", F.coalesce("_actual", F.lit(0)))
+    weights, _, _ = _best(rows, [(w, 1.0, r) for w in WEIGHTS for r in ROUNDINGS])
+    return _best(rows, [(weights, s, r) for s in SCALES for r in ROUNDINGS])
 
 
 def forecast_demand(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
