@@ -326,3 +326,18 @@ SELECT p.fiscal_year, CAST(p.n AS BIGINT) AS pre_rows, CAST(coalesce(w.n, 0) AS
        CAST(w.s AS DECIMAL(28,2)) AS product_month_net_sales, CAST(c.s AS DECIMAL(28,2)) AS customer_grain_net_sales
 FROM p LEFT JOIN w ON w.fiscal_year = p.fiscal_year LEFT JOIN c ON c.fiscal_year = p.fiscal_year
 """
+
+CUSTOMER_NAME_COLLISIONS_SQL = "WITH conformed AS (" + cleaning.CONFORM_DIM_CUSTOMER_SQL + """),
+stored AS (
+  SELECT * FROM dim_customer QUALIFY row_number() OVER (
+    PARTITION BY customer_code ORDER BY customer NULLS FIRST, platform NULLS FIRST, channel NULLS FIRST,
+    market NULLS FIRST, sub_zone NULLS FIRST, region NULLS FIRST) = 1
+)
+SELECT c.customer_norm, CAST(count(DISTINCT c.customer_code) AS BIGINT) AS code_count,
+       CAST(count(DISTINCT s.customer) AS BIGINT) AS spelling_count,
+       CAST(count(DISTINCT c.market) AS BIGINT) AS market_count
+FROM conformed c JOIN stored s USING (customer_code)
+WHERE c.customer_norm IS NOT NULL
+GROUP BY c.customer_norm
+HAVING count(DISTINCT c.customer_code) >= 2 OR count(DISTINCT s.customer) >= 2
+"""

@@ -481,6 +481,32 @@ HAVING count(DISTINCT (discounts_pct, other_deductions_pct)) = 1
    AND max(other_deductions_pct) <= 1 AND min(other_deductions_pct) >= 0
 """
 
+# Stored text made tidy: NFC form, outer white space removed, inner runs made one space.
+_TIDY_SQL = "regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+
+CONFORM_DIM_CUSTOMER_SQL = f"""
+WITH one AS (
+  SELECT * FROM dim_customer QUALIFY row_number() OVER (
+    PARTITION BY customer_code ORDER BY customer NULLS FIRST, platform NULLS FIRST, channel NULLS FIRST,
+    market NULLS FIRST, sub_zone NULLS FIRST, region NULLS FIRST) = 1
+), tidy AS (
+  SELECT customer_code, {_TIDY_SQL.format(c="customer")} AS customer, platform, channel, market, sub_zone, region
+  FROM one
+)
+SELECT customer_code, customer, lower(customer) AS customer_norm, platform, channel, market, sub_zone, region
+FROM tidy
+"""
+
+CONFORM_DIM_PRODUCT_SQL = f"""
+WITH one AS (
+  SELECT * FROM dim_product QUALIFY row_number() OVER (
+    PARTITION BY product_code ORDER BY product NULLS FIRST, division NULLS FIRST, segment NULLS FIRST,
+    category NULLS FIRST, variant NULLS FIRST) = 1
+)
+SELECT product_code, division, segment, category, {_TIDY_SQL.format(c="product")} AS product,
+       {_TIDY_SQL.format(c="variant")} AS variant
+FROM one
+"""
 
 
 def _quality_sql(name: str) -> str:
