@@ -341,3 +341,17 @@ WHERE c.customer_norm IS NOT NULL
 GROUP BY c.customer_norm
 HAVING count(DISTINCT c.customer_code) >= 2 OR count(DISTINCT s.customer) >= 2
 """
+
+TOP_CUSTOMERS_PER_MARKET_SQL = build.CLEAN_CTES + ", conformed AS (" + cleaning.CONFORM_DIM_CUSTOMER_SQL + """),
+totals AS (
+  SELECT n.market, n.fiscal_year, c.customer_norm, CAST(sum(n.net_sales) AS DECIMAL(28,2)) AS net_sales
+  FROM net n JOIN conformed c ON c.customer_code = n.customer_code
+  GROUP BY n.market, n.fiscal_year, c.customer_norm
+)
+SELECT market, fiscal_year, position, customer_norm, net_sales FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY market, fiscal_year
+                                    ORDER BY net_sales DESC NULLS LAST, customer_norm ASC NULLS LAST) AS INTEGER)
+            AS position
+  FROM totals)
+WHERE position <= 3
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.functions import money
+from grossnet.functions import sql as S
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.operators.badges import DEFAULT_THRESHOLD, badge_table
 from grossnet.operators.forecast import error_measures
@@ -322,3 +323,21 @@ SELECT c.market, s.fiscal_year, CAST(sum(s.sold_quantity) AS BIGINT) AS total_so
 FROM clean_sales s JOIN customer1 c ON c.customer_code = s.customer_code
 GROUP BY c.market, s.fiscal_year
 """
+
+YEARLY_TOP5_REPORTS_SQL = CLEAN_CTES + ", conformed AS (" + cleaning.CONFORM_DIM_CUSTOMER_SQL + f"""),
+grouped AS (
+  SELECT 'market' AS report, fiscal_year, market AS name, {S.millions('sum(net_sales)')} AS net_sales_in_millions
+  FROM net GROUP BY fiscal_year, market
+  UNION ALL
+  SELECT 'customer', n.fiscal_year, c.customer, {S.millions('sum(n.net_sales)')}
+  FROM net n JOIN conformed c ON c.customer_code = n.customer_code GROUP BY n.fiscal_year, c.customer
+  UNION ALL
+  SELECT 'product', fiscal_year, product, {S.millions('sum(net_sales)')} FROM net GROUP BY fiscal_year, product
+)
+SELECT report, fiscal_year, position, name, net_sales_in_millions FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY report, fiscal_year
+                                    ORDER BY net_sales_in_millions DESC NULLS LAST, name ASC NULLS LAST) AS INTEGER)
+            AS position
+  FROM grouped)
+WHERE position <= 5
+"""
