@@ -9,11 +9,12 @@ so no group's rows meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.functions import money
 from grossnet.functions import sql as S
+from grossnet.functions.fiscal import fiscal_quarter
 from grossnet.operators import net as net_ops
 from grossnet.operators.forecast import error_measures
 from grossnet.operators.net import _pre_invoice
@@ -158,6 +159,51 @@ def sales_join_loss(t: Tables) -> DataFrame:
         t["fact_pre_invoice_deductions"], t["fact_post_invoice_deductions"])
 
 
+def channel_mix(net: DataFrame, customer: DataFrame) -> DataFrame:
+    """Net sales per fiscal year, channel and platform, with each one's share of the year's net sales."""
+    rows = net.select("customer_code", "fiscal_year", "net_sales").join(
+        customer.select("customer_code", "channel", "platform"), "customer_code")
+    per_mix = rows.groupBy("fiscal_year", "channel", "platform").agg(_sum_money("net_sales", "net_sales"))
+    per_year = per_mix.groupBy("fiscal_year").agg(F.sum("net_sales").alias("_year_total"))
+    out = per_mix.join(per_year, "fiscal_year")
+    return out.select("fiscal_year", "channel", "platform", "net_sales",
+                      money.pct("net_sales", "_year_total").alias("share_pct"))
+
+
+def customer_retention(sales: DataFrame, customer: DataFrame) -> DataFrame:
+    """Buying customers per market and fiscal year: how many stayed from the prior year, are new, or left.
+
+    A customer buys in a year when its sold quantity that year is above zero.
+    Customers who bought in the prior year but not in this one count as lost in
+    this year, for every year in which any customer buys.  Only one row per
+    customer and year is shuffled after the partial aggregation.
+    """
+    active = sales.groupBy("customer_code", "fiscal_year").agg(F.sum("sold_quantity").alias("_qty")).where(
+        F.col("_qty") > 0).select("customer_code", "fiscal_year", F.lit(True).alias("_now"))
+    prior = active.select("customer_code", (F.col("fiscal_year") + 1).alias("fiscal_year"),
+                          F.lit(True).alias("_before"))
+    prior = prior.join(active.select("fiscal_year").distinct(), "fiscal_year", "left_semi")
+    pairs = active.join(prior, ["customer_code", "fiscal_year"], "full")
+    pairs = pairs.join(customer.select("customer_code", "market"), "customer_code")
+    now, before = F.coalesce("_now", F.lit(False)), F.coalesce("_before", F.lit(False))
+
+    def count_if(c: Column) -> Column:
+        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+    g = pairs.groupBy("market", "fiscal_year").agg(
+        count_if(now).alias("customers"), count_if(now & before).alias("retained"),
+        count_if(now & ~before).alias("new_customers"), count_if(~now & before).alias("lost"),
+        count_if(before).alias("_prior_customers"))
+    return g.select("market", "fiscal_year", "customers", "retained", "new_customers", "lost",
+                    money.pct("retained", "_prior_customers").alias("retention_pct"))
+
+
+def accuracy_by_quarter(act_est: DataFrame) -> DataFrame:
+    """Forecast error and accuracy per customer, fiscal year and fiscal quarter."""
+    rows = act_est.withColumn("fiscal_quarter", fiscal_quarter("date"))
+    return accuracy_by(rows, ["customer_code", "fiscal_year", "fiscal_quarter"])
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -218,6 +264,20 @@ def sales_join_loss_audit_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def net_sales_by_channel_and_platform_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, net = _net(spark, base_dir)
+    return channel_mix(net, build.customers(t))
+
+
+def customer_retention_by_market_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customer_retention(cleaning.clean_sales(t), build.customers(t))
+
+
+def forecast_accuracy_by_quarter_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accuracy_by_quarter(build.clean_act_est(Tables(spark, base_dir)))
+
+
 # Reference SQL (DuckDB) for the reports, on the clean CTEs of the build jobs.
 GROSS_TO_NET_WATERFALL_BY_MARKET_SQL = build.CLEAN_CTES + """
 SELECT market, fiscal_year, CAST(sum(gross_total_price) AS DECIMAL(28,2)) AS gross_sales,
@@ -355,3 +415,45 @@ SELECT market, fiscal_year, position, customer_norm, net_sales FROM (
   FROM totals)
 WHERE position <= 3
 """
+
+NET_SALES_BY_CHANNEL_AND_PLATFORM_SQL = build.CLEAN_CTES + """
+, per_mix AS (SELECT n.fiscal_year, c.channel, c.platform, CAST(sum(n.net_sales) AS DECIMAL(28,2)) AS net_sales
+              FROM net n JOIN customer1 c ON c.customer_code = n.customer_code
+              GROUP BY n.fiscal_year, c.channel, c.platform)
+SELECT fiscal_year, channel, platform, net_sales,
+       CASE WHEN sum(net_sales) OVER (PARTITION BY fiscal_year) <> 0
+            THEN CAST(net_sales AS DOUBLE) * 100.0
+                 / CAST(sum(net_sales) OVER (PARTITION BY fiscal_year) AS DOUBLE) END AS share_pct
+FROM per_mix
+"""
+
+CUSTOMER_RETENTION_BY_MARKET_SQL = build.CLEAN_CTES + """
+, active AS (SELECT customer_code, fiscal_year FROM clean_sales
+             GROUP BY customer_code, fiscal_year HAVING sum(sold_quantity) > 0),
+years AS (SELECT DISTINCT fiscal_year FROM active),
+pairs AS (
+  SELECT c.customer_code, y.fiscal_year,
+         EXISTS (SELECT 1 FROM active a WHERE a.customer_code = c.customer_code AND a.fiscal_year = y.fiscal_year)
+           AS now_buys,
+         EXISTS (SELECT 1 FROM active a WHERE a.customer_code = c.customer_code
+                 AND a.fiscal_year = y.fiscal_year - 1) AS bought_before
+  FROM (SELECT DISTINCT customer_code FROM active) c CROSS JOIN years y
+)
+SELECT cu.market, p.fiscal_year,
+       CAST(count(*) FILTER (WHERE now_buys) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE now_buys AND bought_before) AS BIGINT) AS retained,
+       CAST(count(*) FILTER (WHERE now_buys AND NOT bought_before) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE bought_before AND NOT now_buys) AS BIGINT) AS lost,
+       CASE WHEN count(*) FILTER (WHERE bought_before) <> 0
+            THEN CAST(count(*) FILTER (WHERE now_buys AND bought_before) AS DOUBLE) * 100.0
+                 / CAST(count(*) FILTER (WHERE bought_before) AS DOUBLE) END AS retention_pct
+FROM pairs p JOIN customer1 cu ON cu.customer_code = p.customer_code
+WHERE now_buys OR bought_before
+GROUP BY cu.market, p.fiscal_year
+"""
+
+FORECAST_ACCURACY_BY_QUARTER_SQL = build.CLEAN_CTES + f"""
+SELECT customer_code, fiscal_year, 'Q' || CAST(quarter(date + INTERVAL 4 MONTH) AS VARCHAR) AS fiscal_quarter,
+       {_ACCURACY_COLUMNS}
+FROM act_est GROUP BY customer_code, fiscal_year, fiscal_quarter
+"""
