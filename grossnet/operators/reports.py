@@ -204,6 +204,54 @@ def accuracy_by_quarter(act_est: DataFrame) -> DataFrame:
     return accuracy_by(rows, ["customer_code", "fiscal_year", "fiscal_quarter"])
 
 
+def price_volume_mix(sales: DataFrame, prices: DataFrame, customer: DataFrame) -> DataFrame:
+    """Split each market's change in gross sales from the prior fiscal year into volume, price and mix.
+
+    With R and Q a market's gross sales and quantity in a year, and r, q one
+    product's, the bridge from the prior year (0) to this one (1) is
+
+        volume = (Q1 - Q0) * R0 / Q0              more units at last year's average price
+        price  = sum of r1 - q1 * r0 / q0         over products sold in both years
+        mix    = (R1 - R0) - volume - price       the shift between products, new and dropped ones included
+
+    Volume and price are rounded to cents and mix is the exact remainder, so
+    the three effects add up to the change.  The effects are null when the market sold nothing the year before.  Sales
+    are priced with the year's list price; a sale without one is left out, as
+    in every gross sales report.
+    """
+    rows = sales.join(prices, ["product_code", "fiscal_year"]).join(
+        customer.select("customer_code", "market"), "customer_code")
+    per_product = rows.groupBy("market", "fiscal_year", "product_code").agg(
+        F.sum("sold_quantity").cast("bigint").alias("q"),
+        money.money_sum(money.line_total("gross_price", "sold_quantity")).alias("r"))
+    totals = per_product.groupBy("market", "fiscal_year").agg(
+        F.sum("q").cast("bigint").alias("sold_quantity"), F.sum("r").cast(money.MONEY_SUM).alias("gross_sales"))
+    prior = totals.select("market", (F.col("fiscal_year") + 1).alias("fiscal_year"),
+                          F.col("sold_quantity").alias("prior_sold_quantity"),
+                          F.col("gross_sales").alias("prior_gross_sales"))
+    before = per_product.where(F.col("q") > 0).select(
+        "market", (F.col("fiscal_year") + 1).alias("fiscal_year"), "product_code",
+        F.col("q").alias("q0"), F.col("r").alias("r0"))
+    both = null_safe_join(per_product.where(F.col("q") > 0), before, ["market", "fiscal_year", "product_code"])
+    d = "double"
+    price = both.groupBy("market", "fiscal_year").agg(F.sum(
+        F.col("r").cast(d) - F.col("q").cast(d) * F.col("r0").cast(d) / F.col("q0").cast(d)).alias("_price"))
+    out = null_safe_join(null_safe_join(totals, prior, ["market", "fiscal_year"], "left"), price,
+                         ["market", "fiscal_year"], "left")
+    has_prior = F.col("prior_sold_quantity") > 0
+
+    def cents(c: Column) -> Column:
+        return F.round(c, 2).cast(money.MONEY_SUM)
+
+    volume = F.when(has_prior, cents((F.col("sold_quantity") - F.col("prior_sold_quantity")).cast(d)
+                                     * F.col("prior_gross_sales").cast(d) / F.col("prior_sold_quantity").cast(d)))
+    price_effect = F.when(has_prior, cents(F.coalesce(F.col("_price"), F.lit(0.0))))
+    out = out.select("market", "fiscal_year", "prior_gross_sales", "gross_sales", "prior_sold_quantity",
+                     "sold_quantity", volume.alias("volume_effect"), price_effect.alias("price_effect"))
+    change = F.col("gross_sales") - F.col("prior_gross_sales")
+    return out.withColumn("mix_effect", (change - F.col("volume_effect") - F.col("price_effect")).cast(money.MONEY_SUM))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -278,6 +326,11 @@ def forecast_accuracy_by_quarter_at(spark: SparkSession, base_dir: str) -> DataF
     return accuracy_by_quarter(build.clean_act_est(Tables(spark, base_dir)))
 
 
+def gross_sales_price_volume_mix_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return price_volume_mix(cleaning.clean_sales(t), cleaning.clean_prices(t), build.customers(t))
+
+
 # Reference SQL (DuckDB) for the reports, on the clean CTEs of the build jobs.
 GROSS_TO_NET_WATERFALL_BY_MARKET_SQL = build.CLEAN_CTES + """
 SELECT market, fiscal_year, CAST(sum(gross_total_price) AS DECIMAL(28,2)) AS gross_sales,
@@ -457,3 +510,28 @@ SELECT customer_code, fiscal_year, 'Q' || CAST(quarter(date + INTERVAL 4 MONTH)
        {_ACCURACY_COLUMNS}
 FROM act_est GROUP BY customer_code, fiscal_year, fiscal_quarter
 """
+
+GROSS_SALES_PRICE_VOLUME_MIX_SQL = build.CLEAN_CTES + """
+, per AS (SELECT c.market, s.fiscal_year, s.product_code, CAST(sum(s.sold_quantity) AS BIGINT) AS q,
+                 CAST(sum(CAST(round(g.gross_price * s.sold_quantity, 2) AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS r
+          FROM clean_sales s JOIN customer1 c ON c.customer_code = s.customer_code
+          JOIN clean_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+          GROUP BY c.market, s.fiscal_year, s.product_code),
+tot AS (SELECT market, fiscal_year, CAST(sum(q) AS BIGINT) AS q, CAST(sum(r) AS DECIMAL(28,2)) AS r
+        FROM per GROUP BY market, fiscal_year),
+price AS (SELECT a.market, a.fiscal_year,
+                 sum(CAST(a.r AS DOUBLE) - CAST(a.q AS DOUBLE) * CAST(b.r AS DOUBLE) / CAST(b.q AS DOUBLE)) AS p
+          FROM per a JOIN per b ON b.market IS NOT DISTINCT FROM a.market AND b.product_code = a.product_code
+                                AND b.fiscal_year = a.fiscal_year - 1
+          WHERE a.q > 0 AND b.q > 0 GROUP BY a.market, a.fiscal_year),
+bridge AS (
+  SELECT t.market, t.fiscal_year, p.r AS prior_gross_sales, t.r AS gross_sales, p.q AS prior_sold_quantity,
+         t.q AS sold_quantity,
+         CASE WHEN p.q > 0 THEN CAST(round(CAST(t.q - p.q AS DOUBLE) * CAST(p.r AS DOUBLE) / CAST(p.q AS DOUBLE), 2)
+                                     AS DECIMAL(28,2)) END AS volume_effect,
+         CASE WHEN p.q > 0 THEN CAST(round(coalesce(x.p, 0.0), 2) AS DECIMAL(28,2)) END AS price_effect
+  FROM tot t LEFT JOIN tot p ON p.market IS NOT DISTINCT FROM t.market AND p.fiscal_year = t.fiscal_year - 1
+  LEFT JOIN price x ON x.market IS NOT DISTINCT FROM t.market AND x.fiscal_year = t.fiscal_year)
+SELECT *, CAST(gross_sales - prior_gross_sales - volume_effect - price_effect AS DECIMAL(28,2)) AS mix_effect
+FROM bridge
+"""
