@@ -1,7 +1,7 @@
 """Hand-worked cases with fixed answers for the calendar, the waterfall, windows, forecasts and badges.
 
 The reference SQL and the operators are written from the same reading of the
-original reports, so they could share a mistake.  These answers were worked
+report definitions, so they could share a mistake.  These answers were worked
 out by hand and guard against that.  All rows are made up for the tests.
 """
 
