@@ -252,6 +252,42 @@ def price_volume_mix(sales: DataFrame, prices: DataFrame, customer: DataFrame) -
     return out.withColumn("mix_effect", (change - F.col("volume_effect") - F.col("price_effect")).cast(money.MONEY_SUM))
 
 
+def discount_outliers(pre: DataFrame, customer: DataFrame, cutoff: float = 3.5) -> DataFrame:
+    """Customers whose pre-invoice discount rate is far above their market's typical rate for the year.
+
+    The typical rate is the market's median rate that fiscal year, and the
+    spread is the median absolute deviation (MAD) from it.  A customer is an
+    outlier when its modified z-score, 0.6745 * (rate - median) / MAD, is above
+    ``cutoff`` (3.5 is the usual choice), or, when MAD is 0 because at least
+    half the market shares one rate, when its rate is above that rate.  The
+    score is null in that case.
+
+    Both medians are exact.  Rates have four decimals, so each market's median
+    aggregate holds at most 10,001 distinct values however many customers it
+    has, and it is partially aggregated before the shuffle.  The median is a
+    multiple of 0.00005 and the MAD of 0.000025, so they are rounded to 5 and
+    6 decimals to drop the floating-point noise of the interpolation.
+    """
+    keys = ["market", "fiscal_year"]
+    rates = pre.join(customer.select("customer_code", "customer", "market"), "customer_code").select(
+        "market", "fiscal_year", "customer_code", "customer", "pre_invoice_discount_pct",
+        F.col("pre_invoice_discount_pct").cast("double").alias("_rate"))
+    medians = rates.groupBy(*keys).agg(F.round(F.median("_rate"), 5).alias("market_median_pct"))
+    rated = null_safe_join(rates, medians, keys)
+    spread = rated.groupBy(*keys).agg(
+        F.round(F.median(F.abs(F.col("_rate") - F.col("market_median_pct"))), 6).alias("market_mad_pct"))
+    out = null_safe_join(rated, spread, keys)
+    excess = F.col("_rate") - F.col("market_median_pct")
+    mad = F.col("market_mad_pct")
+    z = F.when(mad > 0, F.lit(0.6745) * excess / mad)
+    out = out.withColumn("robust_z", z).where(
+        F.when(mad > 0, F.col("robust_z") > cutoff).otherwise(excess > 0))
+    return out.select("market", "fiscal_year", "customer_code", "customer", "pre_invoice_discount_pct",
+                      "market_median_pct", "market_mad_pct", "robust_z").orderBy(
+        F.col("fiscal_year").asc_nulls_last(), F.col("market").asc_nulls_last(),
+        F.col("robust_z").desc_nulls_first(), F.col("customer_code").asc_nulls_last())
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -331,6 +367,11 @@ def gross_sales_price_volume_mix_at(spark: SparkSession, base_dir: str) -> DataF
     return price_volume_mix(cleaning.clean_sales(t), cleaning.clean_prices(t), build.customers(t))
 
 
+def pre_invoice_discount_outliers_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return discount_outliers(cleaning.clean_pre_deductions(t), build.customers(t))
+
+
 # Reference SQL (DuckDB) for the reports, on the clean CTEs of the build jobs.
 GROSS_TO_NET_WATERFALL_BY_MARKET_SQL = build.CLEAN_CTES + """
 SELECT market, fiscal_year, CAST(sum(gross_total_price) AS DECIMAL(28,2)) AS gross_sales,
@@ -535,3 +576,25 @@ bridge AS (
 SELECT *, CAST(gross_sales - prior_gross_sales - volume_effect - price_effect AS DECIMAL(28,2)) AS mix_effect
 FROM bridge
 """
+
+PRE_INVOICE_DISCOUNT_OUTLIERS_SQL = build.CLEAN_CTES + """
+, rates AS (SELECT c.market, p.fiscal_year, p.customer_code, c.customer, p.pre_invoice_discount_pct,
+                   CAST(p.pre_invoice_discount_pct AS DOUBLE) AS rate
+            FROM clean_pre p JOIN customer1 c ON c.customer_code = p.customer_code),
+med AS (SELECT market, fiscal_year, round(median(rate), 5) AS market_median_pct FROM rates GROUP BY ALL),
+rated AS (SELECT r.*, m.market_median_pct FROM rates r JOIN med m
+          ON m.market IS NOT DISTINCT FROM r.market AND m.fiscal_year IS NOT DISTINCT FROM r.fiscal_year),
+mad AS (SELECT market, fiscal_year, round(median(abs(rate - market_median_pct)), 6) AS market_mad_pct
+        FROM rated GROUP BY ALL),
+scored AS (SELECT r.market, r.fiscal_year, r.customer_code, r.customer, r.pre_invoice_discount_pct,
+                  r.market_median_pct, d.market_mad_pct, r.rate - r.market_median_pct AS excess,
+                  CASE WHEN d.market_mad_pct > 0
+                       THEN 0.6745 * (r.rate - r.market_median_pct) / d.market_mad_pct END AS robust_z
+           FROM rated r JOIN mad d
+           ON d.market IS NOT DISTINCT FROM r.market AND d.fiscal_year IS NOT DISTINCT FROM r.fiscal_year)
+SELECT market, fiscal_year, customer_code, customer, pre_invoice_discount_pct, market_median_pct,
+       market_mad_pct, robust_z
+FROM scored
+WHERE CASE WHEN market_mad_pct > 0 THEN robust_z > 3.5 ELSE excess > 0 END
+ORDER BY fiscal_year NULLS LAST, market NULLS LAST, robust_z DESC NULLS FIRST, customer_code NULLS LAST
+"""
