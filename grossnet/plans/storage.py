@@ -7,6 +7,13 @@ and a replaced partition that ends up with no data holds one placeholder row
 without it, so a partition can be emptied without deleting any folder.
 Readers see data rows only.
 
+Partitioned writes first rebalance the rows on the partition columns.  A task
+writes one file per partition value it holds, so without it every task would
+write a small file into every month in its rows.  With it, adaptive execution
+gives each month whole tasks, splits a large month into tasks of the advisory
+size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) and packs small
+months together, so files stay near that size at any scale.
+
 A step that must take effect once is made resumable in two phases: the new
 content of the touched partitions is written to a staging folder (which also
 cuts the lineage), then swapped into the table, and a marker records the step
@@ -49,9 +56,16 @@ def _flagged(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_FLAG, F.lit(True))
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole content of the table at ``path``."""
-    w = _flagged(df).write.mode("overwrite")
+    rows = _flagged(df)
+    if partition_by:
+        rows = _by_partition(rows, partition_by)
+    w = rows.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -71,7 +85,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
             if f.name not in partition_by:
                 blank = blank.withColumn(f.name, F.lit(None).cast(f.dataType))
         rows = rows.unionByName(blank.withColumn(ROW_FLAG, F.lit(None).cast("boolean")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_partition(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

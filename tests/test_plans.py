@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from grossnet.operators import badges, forecast, net, reports, windows
-from grossnet.plans import build
+from grossnet.plans import build, storage
 from grossnet.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -58,3 +61,16 @@ def test_global_ranking_gathers_only_partition_counts(tables):
     lines = plan_of(windows.global_ranking(tables["student_marks"])).splitlines()
     gathered = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert all("HashAggregate(keys=[_part" in line for line in gathered)
+
+
+def test_partitioned_writes_give_each_small_month_one_file(spark, scratch):
+    # Rows of three months spread over eight input partitions.
+    rows = spark.range(0, 3000, 1, 8).select(
+        (F.col("id") % 3).cast("int").alias("month"), F.col("id").alias("value"))
+    path = os.path.join(scratch, "table")
+    storage.write_table(rows, path, ["month"])
+    storage.replace_partitions(rows.where(F.col("month") == 1), path, ["month"])
+    for m in range(3):
+        files = [f for f in os.listdir(os.path.join(path, f"month={m}")) if f.endswith(".parquet")]
+        assert len(files) == 1, (m, files)
+    assert storage.read_table(spark, path, "value bigint, month int").count() == 3000
