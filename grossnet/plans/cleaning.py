@@ -408,7 +408,8 @@ def data_quality_summary_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_quality_summary(Tables(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the clean loads and the quality summary.
+# Reference SQL (DuckDB) for the clean loads and the quality summary.  Arrival
+# times are given as UTC wall time without a zone, as Spark returns timestamps to Python.
 _SALES_SURVIVORS_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY date, product_code, customer_code
@@ -428,12 +429,13 @@ WITH ranked AS (
 
 LOAD_SALES_MONTHLY_SQL = _SALES_SURVIVORS_SQL + """
 SELECT date, product_code, customer_code, sold_quantity, CAST(year(date + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_year,
-       loaded_at
+       timezone('UTC', loaded_at) AS loaded_at
 FROM judged WHERE reason IS NULL
 """
 
 SALES_QUARANTINE_SQL = _SALES_SURVIVORS_SQL + """
-SELECT date, product_code, customer_code, sold_quantity, loaded_at, reason FROM judged WHERE reason IS NOT NULL
+SELECT date, product_code, customer_code, sold_quantity, timezone('UTC', loaded_at) AS loaded_at, reason
+FROM judged WHERE reason IS NOT NULL
 """
 
 LOAD_FORECAST_MONTHLY_SQL = """

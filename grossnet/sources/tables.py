@@ -144,3 +144,8 @@ def table_scan(t: Tables, name: str = "fact_sales_monthly") -> DataFrame:
 
 def table_scan_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_scan(Tables(spark, base_dir), "fact_sales_monthly")
+
+
+# Reference SQL (DuckDB) for the sales scan.  The arrival time is given as UTC
+# wall time without a zone, as Spark returns timestamps to Python.
+TABLE_SCAN_SQL = "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM fact_sales_monthly"
