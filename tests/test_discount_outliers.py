@@ -6,6 +6,8 @@ import statistics
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from grossnet.operators import reports
 from grossnet.plans import build, cleaning
@@ -46,21 +48,49 @@ def test_hand_worked_outliers(spark):
     assert [(r["market"], r["customer_code"]) for r in lower] == [("A", 5), ("A", 4), ("B", 10), (None, 13)]
 
 
+def _flagged(groups: dict, cutoff: float = 3.5) -> set:
+    """Brute force: the (market, fiscal year, customer) keys the report should list."""
+    out = set()
+    for (mkt, fy), rows in groups.items():
+        rates = [float(rate) for _, rate in rows]
+        med = round(statistics.median(rates), 5)
+        mad = round(statistics.median(abs(x - med) for x in rates), 6)
+        for (code, _), x in zip(rows, rates):
+            if (mad > 0 and 0.6745 * (x - med) / mad > cutoff) or (mad == 0 and x > med):
+                out.add((mkt, fy, code))
+    return out
+
+
+# Rates in ten-thousandths; the repeated values make ties and zero spreads likely.
+RATE = st.one_of(st.sampled_from([1000, 1000, 2000, 2500]), st.integers(0, 10000))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["A", "A", "A", "B", None]), st.sampled_from([2020, 2021]), RATE),
+                min_size=1, max_size=40))
+def test_outliers_match_brute_force_on_random_markets(spark, rows):
+    # Made-up customers, one per row; market A is the hot one.
+    pre = spark.createDataFrame([(i, fy, D(r) / 10000) for i, (_, fy, r) in enumerate(rows)],
+                                "customer_code bigint, fiscal_year int, pre_invoice_discount_pct decimal(6,4)")
+    customer = spark.createDataFrame([(i, f"c{i}", m) for i, (m, _, _) in enumerate(rows)],
+                                     "customer_code bigint, customer string, market string")
+    groups: dict = {}
+    for i, (m, fy, r) in enumerate(rows):
+        groups.setdefault((m, fy), []).append((i, D(r) / 10000))
+    got = {(r["market"], r["fiscal_year"], r["customer_code"])
+           for r in reports.discount_outliers(pre, customer).collect()}
+    assert got == _flagged(groups)
+
+
 def test_outliers_match_brute_force(spark, mid_dir):
     t = Tables(spark, mid_dir)
     market = {r["customer_code"]: (r["market"], r["customer"]) for r in build.customers(t).collect()}
     groups: dict = {}
     for r in cleaning.clean_pre_deductions(t).collect():
         if r["customer_code"] in market:
-            groups.setdefault((market[r["customer_code"]][0], r["fiscal_year"]), []).append(r)
-    want = set()
-    for (mkt, fy), rows in groups.items():
-        rates = [float(r["pre_invoice_discount_pct"]) for r in rows]
-        med = round(statistics.median(rates), 5)
-        mad = round(statistics.median(abs(x - med) for x in rates), 6)
-        for r, x in zip(rows, rates):
-            if (mad > 0 and 0.6745 * (x - med) / mad > 3.5) or (mad == 0 and x > med):
-                want.add((mkt, fy, r["customer_code"]))
+            groups.setdefault((market[r["customer_code"]][0], r["fiscal_year"]), []).append(
+                (r["customer_code"], r["pre_invoice_discount_pct"]))
+    want = _flagged(groups)
     got = {(r["market"], r["fiscal_year"], r["customer_code"])
            for r in reports.pre_invoice_discount_outliers_at(spark, mid_dir).collect()}
     assert want and got == want
