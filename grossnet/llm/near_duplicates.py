@@ -14,16 +14,17 @@ The steps:
 3. nodes that agree on all rows of a band share a bucket.  In each bucket, the nodes are
    joined by the tree of their most similar signatures, and those pairs are verified on
    the full shingle sets;
-4. connected components of the links, then a second look at the buckets: pairs between
-   different components whose signatures come near the threshold are verified as well,
-   so that no link which would join two groups is missed;
+4. connected components of the links, then a second look at the buckets: nodes whose
+   signatures come near the threshold with one of another component are compared on their
+   full shingle sets, all with all inside the bucket, so that no link which would join two
+   groups is missed.  Only what connects components comes out, never all pairs;
 5. each document gets the smallest id of its component.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from grossnet.llm.text import FOLDED, Spans, map_blocks, mix, stored, table, utf
 SLOTS = 127
 #: Bands of ROWS slots.  A pair at similarity 0.85 shares no band in 1 of 1.3 million cases.
 BANDS, ROWS = 25, 5
-#: A pair is verified if its signatures agree on this much less than the threshold at least (over four deviations).
+#: A pair is looked at if its signatures agree on this much less than the threshold at least (over four deviations).
 MARGIN = 0.15
 #: Nodes of a bucket compared in one task; larger buckets are split into pairs of parts.
 PART = 2000
@@ -116,64 +117,114 @@ def _tree(slots: np.ndarray, least: float) -> list[tuple[int, int]]:
     return out
 
 
-def _across(slots: np.ndarray, group: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """All pairs of rows of different groups that agree on ``least`` or more."""
+def _near_others(slots: np.ndarray, group: np.ndarray, band: int, least: float) -> np.ndarray:
+    """Rows that agree on ``least`` or more with one of another group, and share no band before ``band`` with it."""
+    near = np.zeros(len(slots), bool)
     for i in range(len(slots) - 1):
         other = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
-        yield from ((i, int(j)) for j in other[(slots[other] == slots[i]).mean(1) >= least])
+        same = slots[other] == slots[i]
+        hit = other[(same.mean(1) >= least) & (same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band)]
+        near[hit] = True
+        near[i] |= len(hit) > 0
+    return near
+
+
+def _connected(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(first, other) for all sets that links with 100 * intersection >= percent * union connect."""
+    size = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), size)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    some = count > 1
+    column, row = (np.cumsum(some) - 1)[column[some[column]]], row[some[column]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(some.sum()), 4096):
+        here = (column >= start) & (column < start + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[here], column[here] - start] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared >= percent * (size[:, None] + size - shared)
+    out, left = [], np.ones(len(sets), bool)
+    for i in range(len(sets)):
+        reach = [i] if left[i] else []
+        left[i] = False
+        for j in reach:
+            new = np.flatnonzero(linked[j] & left).tolist()
+            left[new] = False
+            reach += new
+        out += [(i, j) for j in reach[1:]]
+    return out
 
 
-def candidates(members: DataFrame, threshold: float, across: bool) -> DataFrame:
-    """Pairs (a, b), a < b, to verify, from ``members``: bucket, node, part group, sketch.
+def by_bucket(members: DataFrame, work: Callable[[pa.Table], Iterator[tuple]], schema: str) -> DataFrame:
+    """Distinct rows that ``work`` gives for each bucket of ``members``: bucket, node, group and other columns.
 
-    Rows of one bucket meet in one task, at most about 2 * PART of them.
+    Buckets of one group are left out.  The rows of a bucket meet in one task, at most about 2 * PART of
+    them: larger buckets are split, and each pair of its parts is a bucket of its own.
     """
     sizes = members.groupBy("bucket").agg(F.count("node").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     sizes = sizes.where("low != high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.least(own, x) * F.col("parts") + F.greatest(own, x))
-    dealt = members.join(sizes, "bucket").withColumn("cell", F.explode(cells))
+    dealt = members.join(sizes, "bucket").withColumn("cell", F.explode(cells)).drop("parts")
     n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.repartition(n, "bucket", "cell").sortWithinPartitions("bucket", "cell", "node")
-    least = threshold - MARGIN
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
+    def ends(t: pa.Table) -> np.ndarray:
+        bucket, cell = t["bucket"].to_numpy(), t["cell"].to_numpy()
+        return np.append(np.flatnonzero((bucket[1:] != bucket[:-1]) | (cell[1:] != cell[:-1])) + 1, len(bucket))
 
-        def pairs(t: pa.Table) -> pa.RecordBatch:
-            """``t`` holds whole buckets."""
-            slots = np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint16).reshape(-1, SLOTS)[:, :BANDS * ROWS]
-            node, group = t["node"].to_numpy(), t["group"].to_numpy()
-            cut = np.concatenate(([0], _ends(t)))
-            found = set()
-            for i, j in zip(cut[:-1], cut[1:]):
-                s = slots[i:j]
-                if j - i == 2:
-                    near = [(0, 1)] if group[i] != group[i + 1] and (s[0] == s[1]).mean() >= least else []
-                else:
-                    near = _across(s, group[i:j], least) if across else _tree(s, least)
-                found.update((min(p), max(p)) for p in ((int(node[i + x]), int(node[i + y])) for x, y in near))
-            found = sorted(p for p in found if p[0] != p[1])
-            return pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in found], pa.int64()), "b": pa.array([p[1] for p in found], pa.int64())})
+    def results(t: pa.Table) -> pa.RecordBatch:
+        cut = ends(t)
+        found = {x for i, j in zip([0, *cut[:-1]], cut) if j - i > 1 for x in work(t.slice(i, j - i))}
+        return pa.RecordBatch.from_pydict({name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate(names)})
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
         for batch in batches:
             t = pa.Table.from_batches([batch])
             t = pa.concat_tables([rest, t]) if rest is not None else t
-            ends = _ends(t)
-            whole = int(ends[-2]) if len(ends) > 1 else 0
+            cut = ends(t)
+            whole = int(cut[-2]) if len(cut) > 1 else 0
             if whole:
-                yield pairs(t.slice(0, whole))
+                yield results(t.slice(0, whole))
             rest = t.slice(whole).combine_chunks()
         if rest is not None and rest.num_rows:
-            yield pairs(rest)
+            yield results(rest)
+
+    return dealt.mapInArrow(run, schema).distinct()
+
+
+def _slots(t: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint16).reshape(-1, SLOTS)[:, :BANDS * ROWS]
+
+
+def likely_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b), a < b, to verify: the tree of greatest agreement of each bucket."""
+
+    def work(t: pa.Table) -> Iterator[tuple]:
+        node = t["node"].to_pylist()
+        pairs = [(0, 1)] if len(node) == 2 else _tree(_slots(t), threshold - MARGIN)
+        yield from ((min(node[i], node[j]), max(node[i], node[j])) for i, j in pairs if node[i] != node[j])
+
+    return by_bucket(members, work, "a long, b long")
+
+
+def missing_links(members: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that links connect, found on full shingle sets."""
 
-    return dealt.select("bucket", "cell", "node", "group", "sketch").mapInArrow(run, "a long, b long").distinct()
+    def close(t: pa.Table) -> Iterator[tuple]:
+        near = _near_others(_slots(t), t["group"].to_numpy(), t["band"][0].as_py(), percent / 100 - MARGIN)
+        yield from ((t["bucket"][0].as_py(), t["node"][int(i)].as_py(), t["group"][int(i)].as_py()) for i in np.flatnonzero(near))
 
+    def work(t: pa.Table) -> Iterator[tuple]:
+        node, group = t["node"].to_pylist(), t["group"].to_pylist()
+        for i, j in _connected(shingle_sets(*utf8(t["text"]), size), percent):
+            if group[i] != group[j]:
+                yield node[i], node[j]
 
-def _ends(t: pa.Table) -> np.ndarray:
-    """Where each run of equal (bucket, cell) ends."""
-    bucket, cell = t["bucket"].to_numpy(), t["cell"].to_numpy()
-    return np.append(np.flatnonzero((bucket[1:] != bucket[:-1]) | (cell[1:] != cell[:-1])) + 1, len(bucket))
+    some = stored(by_bucket(members, close, "bucket long, node long, group long"), "boundary")
+    return by_bucket(some.join(texts.withColumnRenamed("doc_id", "node"), "node").select("bucket", "node", "group", "text"), work, "a long, b long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
@@ -210,17 +261,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     named = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     sets = stored(named.groupBy("digest").agg(F.min("doc_id").alias("node")), "sets")
     nodes = named.join(sets.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"]).select(F.col("doc_id").alias("node"), "bands", "sketch")
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
     members = stored(buckets.join(shared, "bucket").join(nodes.select("node", "sketch"), "node"), "buckets")
 
-    tested = stored(candidates(members.withColumn("group", F.col("node")), percent / 100, False), "pairs")
     texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = stored(verified(tested, texts, percent, size), "verified")
-    groups = components(links)
-    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"), "sketch")
-    more = candidates(placed, percent / 100, True).join(tested, ["a", "b"], "left_anti")
-    more = stored(verified(more, texts, percent, size), "verified")
+    likely = likely_links(members.withColumn("group", F.col("node")), percent / 100)
+    groups = components(verified(likely, texts, percent, size))
+    placed = members.join(groups, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("group"), "sketch")
+    more = stored(missing_links(placed, texts, percent, size), "links")
     if not more.isEmpty():
         groups = components(more.union(groups.select("node", "component")))
 
