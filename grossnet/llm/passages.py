@@ -69,6 +69,8 @@ def cut_repeated(docs: DataFrame, units: DataFrame) -> DataFrame:
     """``docs`` without the ``units`` (doc_id, start, end) in their texts; all else stays."""
     cuts = units.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
 
+    names = docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
@@ -77,7 +79,7 @@ def cut_repeated(docs: DataFrame, units: DataFrame) -> DataFrame:
                 for s in reversed(spans or []):
                     text = text[:s["start"]] + text[s["end"]:] if text else text
                 out.append(text)
-            yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.column(at).type)).select(docs.columns)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.column(at).type)).select(names)
 
     return docs.join(cuts, "doc_id", "left").select(*docs.columns, "_cuts").mapInArrow(run, docs.schema)
 
