@@ -26,6 +26,11 @@ from grossnet.sources.tables import Tables
 DEFAULT_FY = 2021
 
 
+def _splits(df: DataFrame, key: str) -> list[str]:
+    """The other columns: they order the rows of a large group, so that the sort can split it between tasks."""
+    return [c for c in df.columns if c != key]
+
+
 def pct_of_total(df: DataFrame, value: str = "amount", order_by: str = "category") -> DataFrame:
     """Add ``pct``, each row's share of the grand total of ``value`` in percent.
 
@@ -33,7 +38,7 @@ def pct_of_total(df: DataFrame, value: str = "amount", order_by: str = "category
     """
     total = df.select(F.sum(value)).scalar()
     return df.select("*", money.pct(F.col(value), total).alias("pct")).orderBy(
-        F.col(order_by).asc_nulls_first())
+        F.col(order_by).asc_nulls_first(), *_splits(df, order_by))
 
 
 def pct_of_group(df: DataFrame, value: str = "amount", by: str = "category") -> DataFrame:
@@ -41,7 +46,7 @@ def pct_of_group(df: DataFrame, value: str = "amount", by: str = "category") ->
     totals = df.groupBy(by).agg(F.sum(value).alias("_group_total"))
     out = null_safe_join(df, totals, [by])
     return out.select(*df.columns, money.pct(F.col(value), F.col("_group_total")).alias("pct")).orderBy(
-        F.col(by).asc_nulls_first())
+        F.col(by).asc_nulls_first(), *_splits(df, by))
 
 
 def running_total(df: DataFrame, value: str = "amount", by: str = "category", order: str = "date") -> DataFrame:
@@ -64,6 +69,17 @@ def running_total(df: DataFrame, value: str = "amount", by: str = "category", or
         F.col(by).asc_nulls_first(), F.col(order).asc_nulls_first())
 
 
+def highest_values(df: DataFrame, value: str, by: str, n: int) -> DataFrame:
+    """The ``n`` highest distinct values of each ``by`` group, with rnk and drnk of their rows in the whole group."""
+    hist = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_count"))
+    order = F.col(value).desc_nulls_last()
+    hist = hist.withColumn("drnk", F.dense_rank().over(Window.partitionBy(by).orderBy(order)))
+    hist = hist.where(F.col("drnk") <= n)
+    ahead = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("rnk", (F.coalesce(F.sum("_count").over(ahead), F.lit(0)) + 1).cast("int"))
+    return hist.select(by, value, "rnk", F.col("drnk").cast("int").alias("drnk"))
+
+
 def top_n_per_group(df: DataFrame, value: str = "amount", by: str = "category", n: int = 2,
                     tiebreak: Sequence[str] = ("expense_id",)) -> DataFrame:
     """Rows holding the ``n`` highest distinct values of each group, with rn, rnk and drnk.
@@ -72,13 +88,7 @@ def top_n_per_group(df: DataFrame, value: str = "amount", by: str = "category",
     values is ranked, and Spark trims it to ``n`` values per task before the
     shuffle; survivors of a hot tie group are numbered in parallel.
     """
-    hist = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_count"))
-    order = F.col(value).desc_nulls_last()
-    hist = hist.withColumn("drnk", F.dense_rank().over(Window.partitionBy(by).orderBy(order)))
-    hist = hist.where(F.col("drnk") <= n)
-    ahead = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("rnk", (F.coalesce(F.sum("_count").over(ahead), F.lit(0)) + 1).cast("int"))
-    kept = null_safe_join(df, hist.select(by, value, "rnk", F.col("drnk").cast("int").alias("drnk")), [by, value])
+    kept = null_safe_join(df, highest_values(df, value, by, n), [by, value])
     kept = numbered(kept, [by, value], [F.col(c).asc_nulls_last() for c in tiebreak], "_tie")
     return kept.select(
         *df.columns, (F.col("rnk") - 1 + F.col("_tie")).cast("int").alias("rn"), "rnk", "drnk",

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.plans import storage
 from grossnet.session import work_dir
+from grossnet.session import ensure_checkpoint_dir
 from grossnet.sources.tables import SCHEMAS, Tables
 
 SALES_KEYS = ["date", "product_code", "customer_code"]
@@ -49,7 +50,6 @@ CONFORMED_CUSTOMER_SCHEMA = (
     "market string, sub_zone string, region string"
 )
 CONFORMED_PRODUCT_SCHEMA = SCHEMAS["dim_product"]
-KEY_QUARANTINE_SCHEMA = "key string, reason string"
 # Sales and forecast tables are partitioned by fiscal year and then month, so a
 # late or restated month can be rewritten without touching the rest of its year.
 MONTH_PARTITIONS = ["fiscal_year", "date"]
@@ -114,6 +114,12 @@ def sales_quarantine(t: Tables) -> DataFrame:
     return quarantined_sales_rows(judged)
 
 
+def _once(judged: DataFrame) -> DataFrame:
+    """``judged`` computed and stored once, for the clean table and the quarantine."""
+    ensure_checkpoint_dir(judged.sparkSession)
+    return judged.checkpoint()
+
+
 def load_sales_monthly(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean sales table and its quarantine; return the clean table as stored.
 
@@ -121,7 +127,7 @@ def load_sales_monthly(t: Tables, clean_path: str, quarantine_path: str) -> Data
     rerun after a stop leaves the same tables.
     """
     spark = t.spark
-    judged = judge_sales(sales_survivors(t["fact_sales_monthly"]), t["dim_product"], t["dim_customer"])
+    judged = _once(judge_sales(sales_survivors(t["fact_sales_monthly"]), t["dim_product"], t["dim_customer"]))
     write_sales_state(judged, clean_path, quarantine_path)
     return storage.read_table(spark, clean_path, CLEAN_SALES_SCHEMA)
 
@@ -156,13 +162,17 @@ def judge_forecasts(t: Tables) -> DataFrame:
 
 def clean_forecasts(t: Tables) -> DataFrame:
     """One valid forecast per (date, product_code, customer_code), the largest if several."""
-    return judge_forecasts(t).where(F.col("reason").isNull()).select(
+    return _valid_forecasts(judge_forecasts(t))
+
+
+def _valid_forecasts(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).select(
         "date", fiscal_year("date").alias("fiscal_year"), "product_code", "customer_code", "forecast_quantity")
 
 
 def load_forecast_monthly(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
-    judged = judge_forecasts(t)
-    storage.write_table(clean_forecasts(t), clean_path, MONTH_PARTITIONS)
+    judged = _once(judge_forecasts(t))
+    storage.write_table(_valid_forecasts(judged), clean_path, MONTH_PARTITIONS)
     storage.write_table(judged.where(F.col("reason").isNotNull())
                         .withColumn("fiscal_year", fiscal_year("date")), quarantine_path, MONTH_PARTITIONS)
     return storage.read_table(t.spark, clean_path, CLEAN_FORECAST_SCHEMA)
@@ -244,9 +254,11 @@ def clean_post_deductions(t: Tables) -> DataFrame:
         "customer_code", "product_code", "date", "discounts_pct", "other_deductions_pct")
 
 
-def _write_keyed(t: Tables, judged: DataFrame, keys: list[str], clean: DataFrame, schema: str,
+def _write_keyed(t: Tables, judged: DataFrame, keys: list[str], schema: str,
                  clean_path: str, quarantine_path: str) -> DataFrame:
-    storage.write_table(clean, clean_path)
+    judged = _once(judged)
+    names = [f.split()[0] for f in schema.split(", ")]
+    storage.write_table(judged.where(F.col("reason").isNull()).select(*names), clean_path)
     key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
     storage.write_table(judged.where(F.col("reason").isNotNull()).select(key.alias("key"), "reason"),
                         quarantine_path)
@@ -254,18 +266,18 @@ def _write_keyed(t: Tables, judged: DataFrame, keys: list[str], clean: DataFrame
 
 
 def load_gross_price(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
-    return _write_keyed(t, judge_prices(t), ["product_code", "fiscal_year"], clean_prices(t),
+    return _write_keyed(t, judge_prices(t), ["product_code", "fiscal_year"],
                         CLEAN_PRICE_SCHEMA, clean_path, quarantine_path)
 
 
 def load_pre_invoice_deductions(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
-    return _write_keyed(t, judge_pre_deductions(t), ["customer_code", "fiscal_year"], clean_pre_deductions(t),
+    return _write_keyed(t, judge_pre_deductions(t), ["customer_code", "fiscal_year"],
                         CLEAN_PRE_SCHEMA, clean_path, quarantine_path)
 
 
 def load_post_invoice_deductions(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
     return _write_keyed(t, judge_post_deductions(t), ["customer_code", "product_code", "date"],
-                        clean_post_deductions(t), CLEAN_POST_SCHEMA, clean_path, quarantine_path)
+                        CLEAN_POST_SCHEMA, clean_path, quarantine_path)
 
 
 # ---------------------------------------------------------------- dimensions

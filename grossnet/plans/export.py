@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions import money
+from grossnet.functions.fiscal import in_fiscal_year
 from grossnet.plans import build, cleaning
 from grossnet.session import work_dir
 from grossnet.sources.tables import Tables
@@ -22,7 +23,7 @@ def customer_product_sales(t: Tables, customer_code: int = DEFAULT_CUSTOMER, fy:
                            sales: DataFrame | None = None) -> DataFrame:
     """Clean sales of one customer in ``fy`` with product, variant, price and line total, in date order."""
     sales = cleaning.clean_sales(t) if sales is None else sales
-    rows = sales.where((F.col("customer_code") == F.lit(customer_code)) & (F.col("fiscal_year") == F.lit(fy)))
+    rows = sales.where((F.col("customer_code") == F.lit(customer_code)) & in_fiscal_year("date", fy))
     prices = cleaning.clean_prices(t).where(F.col("fiscal_year") == F.lit(fy))
     out = (rows.join(build.products(t).select("product_code", "product", "variant"), "product_code")
            .join(prices, ["product_code", "fiscal_year"]))
@@ -36,11 +37,14 @@ def customer_product_sales(t: Tables, customer_code: int = DEFAULT_CUSTOMER, fy:
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` (already sorted) as CSV files with a header, file order following row order.
 
-    Values keep their leading and trailing spaces; empty text and null stay apart.
+    Values keep their leading and trailing spaces, quotes are doubled as spreadsheets expect, and
+    line breaks stay inside quoted values; empty text and null stay apart.
     """
-    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "escape": '"', "multiLine": True}
     df.write.mode("overwrite").options(**options).csv(path)
-    return df.sparkSession.read.schema(EXPORT_SCHEMA).options(**options).csv(path).orderBy(
+    # an unquoted empty field is null; the mark keeps a quoted one from being taken for it
+    return df.sparkSession.read.schema(EXPORT_SCHEMA).options(**options, nullValue="\u0000").csv(path).orderBy(
         "date", "product_code")
 
 

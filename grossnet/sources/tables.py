@@ -89,11 +89,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def _compatible(have: T.DataType, want: T.DataType) -> bool:
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
+    """Whether every value of type ``have`` is one of ``want``, but for the time of day of a date."""
+    digits = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
     if have == want:
         return True
-    if isinstance(want, numeric) and isinstance(have, numeric):
-        return True
+    if type(want) in digits:
+        return type(have) in digits or isinstance(have, T.DecimalType) and have.scale == 0
+    if isinstance(want, T.DecimalType):
+        return type(have) in digits or isinstance(have, T.DecimalType) and have.scale <= want.scale
     if isinstance(want, T.TimestampType):
         return isinstance(have, (T.TimestampType, T.TimestampNTZType))
     if isinstance(want, T.DateType):
@@ -105,7 +108,8 @@ class Tables:
     """The star-schema tables under one folder, read lazily and conformed.
 
     ``Tables(spark, base_dir)["fact_sales_monthly"]`` reads
-    ``base_dir/fact_sales_monthly.parquet``.  ``replace`` returns a bundle in which
+    ``base_dir/fact_sales_monthly.parquet``.  ``Tables.catalog(spark, "sales_db")`` reads
+    the tables of that database in Spark's catalog.  ``replace`` returns a bundle in which
     some tables are other DataFrames, for instance the clean tables of the load
     jobs or a micro-batch of a stream, so every operator runs unchanged on them.
     """
@@ -115,6 +119,12 @@ class Tables:
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
+    @classmethod
+    def catalog(cls, spark: SparkSession, database: str) -> "Tables":
+        """The declared tables that ``database`` of Spark's catalog holds."""
+        held = [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
+        return cls(spark, "", {name: conform(spark.table(f"{database}.{name}"), name) for name in held})
+
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")
 

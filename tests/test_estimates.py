@@ -92,10 +92,8 @@ CUTOFF = demand.DEFAULT_CUTOFF
 HORIZON = demand.DEFAULT_HORIZON
 
 
-def _abs_err_pct(forecasts: dict, actuals: dict) -> float:
-    total = sum(forecasts.values())
-    err = sum(abs(f - actuals.get(k, 0)) for k, f in forecasts.items())
-    return float("inf") if total == 0 else err * 100.0 / total
+def _abs_err(forecasts: dict, actuals: dict) -> int:
+    return sum(abs(f - actuals.get(k, 0)) for k, f in forecasts.items())
 
 
 @pytest.fixture(scope="module")
@@ -133,9 +131,9 @@ def test_forecast_beats_the_seasonal_baseline_on_held_out_months(model_rows, mid
           AND date < DATE '{CUTOFF}' - INTERVAL {12 - HORIZON} MONTH""").fetchall()}
     model = {(r.date, r.product_code, r.customer_code): r.forecast_quantity for r in model_rows}
     baseline = {k: last_year.get(k, 0) for k in model}
-    model_err = _abs_err_pct(model, actuals)
-    assert model_err <= 100
-    assert model_err <= _abs_err_pct(baseline, actuals)
+    assert _abs_err(model, actuals) <= 0.9 * _abs_err(baseline, actuals)
+    sold = sum(actuals.get(k, 0) for k in model)
+    assert abs(sum(model.values()) - sold) <= 0.3 * sold
 
 
 def test_forecast_reads_no_sales_from_the_cutoff_on(spark, mid_dir):

@@ -39,7 +39,7 @@ def test_badge_date_range_reaches_the_sales_scan(tables):
 
 
 def test_top_n_per_group_limits_before_the_shuffle(tables):
-    assert "WindowGroupLimit" in plan_of(windows.top_n_per_group(tables["expenses"]))
+    assert "WindowGroupLimit" in plan_of(windows.highest_values(tables["expenses"], "amount", "category", 2))
 
 
 @pytest.mark.parametrize("make", [
