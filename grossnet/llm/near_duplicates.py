@@ -265,7 +265,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
     members = stored(buckets.join(shared, "bucket").join(nodes.select("node", "sketch"), "node"), "buckets")
 
-    texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # only texts that share a bucket are needed again, and they are gathered once
+    texts = stored(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     likely = likely_links(members.withColumn("group", F.col("node")), percent / 100)
     groups = components(verified(likely, texts, percent, size))
     placed = members.join(groups, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("group"), "sketch")
