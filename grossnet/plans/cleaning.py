@@ -55,11 +55,11 @@ CONFORMED_PRODUCT_SCHEMA = SCHEMAS["dim_product"]
 MONTH_PARTITIONS = ["fiscal_year", "date"]
 
 
-def _known(codes: DataFrame, col: str, flag: str) -> DataFrame:
+def known(codes: DataFrame, col: str, flag: str) -> DataFrame:
     return codes.select(col).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
+def first_failure(checks: list[tuple[Column, str]]) -> Column:
     out = None
     for cond, reason in checks:
         out = F.when(cond, F.lit(reason)) if out is None else out.when(cond, F.lit(reason))
@@ -79,10 +79,10 @@ def sales_survivors(raw_sales: DataFrame) -> DataFrame:
 
 def judge_sales(survivors: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Survivors with ``reason``, the first failed check, or null when the row is valid."""
-    rows = (survivors.join(_known(products, "product_code", "_has_product"), "product_code", "left")
-            .join(_known(customers, "customer_code", "_has_customer"), "customer_code", "left"))
+    rows = (survivors.join(known(products, "product_code", "_has_product"), "product_code", "left")
+            .join(known(customers, "customer_code", "_has_customer"), "customer_code", "left"))
     q = F.col("sold_quantity")
-    reason = _first_failure([
+    reason = first_failure([
         (q.isNull(), "null_quantity"),
         (q < 0, "negative_quantity"),
         (F.col("_has_product").isNull(), "unknown_product"),
@@ -114,7 +114,7 @@ def sales_quarantine(t: Tables) -> DataFrame:
     return quarantined_sales_rows(judged)
 
 
-def _once(judged: DataFrame) -> DataFrame:
+def once(judged: DataFrame) -> DataFrame:
     """``judged`` computed and stored once, for the clean table and the quarantine."""
     ensure_checkpoint_dir(judged.sparkSession)
     return judged.checkpoint()
@@ -127,7 +127,7 @@ def load_sales_monthly(t: Tables, clean_path: str, quarantine_path: str) -> Data
     rerun after a stop leaves the same tables.
     """
     spark = t.spark
-    judged = _once(judge_sales(sales_survivors(t["fact_sales_monthly"]), t["dim_product"], t["dim_customer"]))
+    judged = once(judge_sales(sales_survivors(t["fact_sales_monthly"]), t["dim_product"], t["dim_customer"]))
     write_sales_state(judged, clean_path, quarantine_path)
     return storage.read_table(spark, clean_path, CLEAN_SALES_SCHEMA)
 
@@ -148,10 +148,10 @@ def read_sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def judge_forecasts(t: Tables) -> DataFrame:
     raw = t["fact_forecast_monthly"]
     best = raw.groupBy(*SALES_KEYS).agg(F.max("forecast_quantity").alias("forecast_quantity"))
-    rows = (best.join(_known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
-            .join(_known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left"))
+    rows = (best.join(known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
+            .join(known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left"))
     q = F.col("forecast_quantity")
-    reason = _first_failure([
+    reason = first_failure([
         (q.isNull(), "null_quantity"),
         (q < 0, "negative_quantity"),
         (F.col("_has_product").isNull(), "unknown_product"),
@@ -171,7 +171,7 @@ def _valid_forecasts(judged: DataFrame) -> DataFrame:
 
 
 def load_forecast_monthly(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
-    judged = _once(judge_forecasts(t))
+    judged = once(judge_forecasts(t))
     storage.write_table(_valid_forecasts(judged), clean_path, MONTH_PARTITIONS)
     storage.write_table(judged.where(F.col("reason").isNotNull())
                         .withColumn("fiscal_year", fiscal_year("date")), quarantine_path, MONTH_PARTITIONS)
@@ -191,9 +191,9 @@ def _versions(*cols: str) -> Column:
 def judge_prices(t: Tables) -> DataFrame:
     g = t["fact_gross_price"].groupBy("product_code", "fiscal_year").agg(
         _versions("gross_price").alias("_versions"), F.max("gross_price").alias("gross_price"))
-    g = g.join(_known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
+    g = g.join(known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
     p = F.col("gross_price")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("fiscal_year").isNull(), "null_fiscal_year"),
         (F.col("_versions") > 1, "conflicting_prices"),
         (p.isNull(), "null_price"),
@@ -212,9 +212,9 @@ def judge_pre_deductions(t: Tables) -> DataFrame:
     g = t["fact_pre_invoice_deductions"].groupBy("customer_code", "fiscal_year").agg(
         _versions("pre_invoice_discount_pct").alias("_versions"),
         F.max("pre_invoice_discount_pct").alias("pre_invoice_discount_pct"))
-    g = g.join(_known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left")
+    g = g.join(known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left")
     r = F.col("pre_invoice_discount_pct")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("fiscal_year").isNull(), "null_fiscal_year"),
         (F.col("_versions") > 1, "conflicting_rates"),
         (r.isNull(), "null_rate"),
@@ -235,10 +235,10 @@ def judge_post_deductions(t: Tables) -> DataFrame:
     g = t["fact_post_invoice_deductions"].groupBy(*keys).agg(
         _versions("discounts_pct", "other_deductions_pct").alias("_versions"),
         F.max(F.struct("discounts_pct", "other_deductions_pct")).alias("_rates"))
-    g = (g.join(_known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
-         .join(_known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left"))
+    g = (g.join(known(t["dim_product"], "product_code", "_has_product"), "product_code", "left")
+         .join(known(t["dim_customer"], "customer_code", "_has_customer"), "customer_code", "left"))
     d, o = F.col("_rates.discounts_pct"), F.col("_rates.other_deductions_pct")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("_versions") > 1, "conflicting_rates"),
         (d.isNull() | o.isNull(), "null_rate"),
         ((d < 0) | (d > 1) | (o < 0) | (o > 1), "rate_out_of_range"),
@@ -256,7 +256,7 @@ def clean_post_deductions(t: Tables) -> DataFrame:
 
 def _write_keyed(t: Tables, judged: DataFrame, keys: list[str], schema: str,
                  clean_path: str, quarantine_path: str) -> DataFrame:
-    judged = _once(judged)
+    judged = once(judged)
     names = [f.split()[0] for f in schema.split(", ")]
     storage.write_table(judged.where(F.col("reason").isNull()).select(*names), clean_path)
     key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])

@@ -33,6 +33,9 @@ SCHEMAS: dict[str, str] = {
         "product string, variant string"
     ),
     "fact_gross_price": "product_code string, fiscal_year int, gross_price decimal(12,4)",
+    "fact_cost_of_goods": (
+        "product_code string, fiscal_year int, manufacturing_cost decimal(12,4), freight_cost decimal(12,4)"
+    ),
     "fact_pre_invoice_deductions": (
         "customer_code bigint, fiscal_year int, pre_invoice_discount_pct decimal(6,4)"
     ),
