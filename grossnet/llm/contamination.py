@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grossnet.llm.text import FOLDED, NOT_ALNUM, Spans, map_blocks, stored, table, words
+from grossnet.llm.text import FOLDED, NOT_ALNUM, Spans, bloom_filter, map_blocks, stored, table, words
 
 #: Words of a seed and of the shortest tile.
 LEAST = 5
 #: Share of an item's words that tiles must cover.
 COVERAGE = 0.6
-#: Bits of the Bloom filter (8 MB).  More seeds let more documents through to the exact joins; none are lost.
-FILTER_BITS = 1 << 26
 #: Stands between stretches of a document and matches no word.
 GAP = 0
 
@@ -77,16 +75,6 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST) -> list[tuple[
                     out.append((a, b, low))
 
 
-def _seed_filter(seeds: DataFrame, bits: int) -> np.ndarray:
-    """A Bloom filter with two bits for each seed, built on the executors."""
-    places = F.array(F.pmod("seed", F.lit(bits)), F.pmod(F.shiftright("seed", 32), F.lit(bits)))
-    bit = seeds.select(F.explode(places).alias("bit")).select((F.col("bit") / 32).cast("int").alias("word"), F.expr("shiftleft(1L, int(bit % 32))").alias("bit"))
-    found = bit.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(bits // 32, np.uint32)
-    out[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return out
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, least: int = LEAST) -> DataFrame:
     """One row for each document (doc_id, text) and benchmark item (item_id, text) that it contains.
 
@@ -105,16 +93,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
                        f"item_id {dict(benchmark.dtypes)['item_id']}, item array<long>, seeds array<long>")
     items = stored(items.withColumn("item_row", F.monotonically_increasing_id()), "items")
     seeds = items.select("item_row", F.size("item").alias("n_words"), F.explode(F.array_distinct("seeds")).alias("seed"))
-    bloom = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds.select("seed"), FILTER_BITS))
-
-    def passed(h: np.ndarray) -> np.ndarray:
-        h = h % np.uint64(FILTER_BITS)
-        return (bloom.value[h >> np.uint64(5)] >> (h & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+    passed = bloom_filter(seeds, "seed")
 
     def doc_rows(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
         tokens, first, begin, runs = _runs(data, at, least)
         hit = np.flatnonzero(passed(runs))
-        hit = hit[passed(runs[hit] >> np.uint64(32))]
         begin, runs = begin[hit], runs[hit]
         depth = np.bincount(begin, minlength=len(tokens) + 1) - np.bincount(begin + least, minlength=len(tokens) + 1)
         inside = np.cumsum(depth) > 0

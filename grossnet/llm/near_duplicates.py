@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.llm.components import components
-from grossnet.llm.text import FOLDED, Spans, map_blocks, mix, stored, table, utf8, words
+from grossnet.llm.text import FOLDED, Spans, map_blocks, mix, only, stored, table, utf8, words
 
 #: Slots of a signature; a prime, so that every step through them visits each slot once.
 SLOTS = 127
@@ -266,7 +266,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     members = stored(buckets.join(shared, "bucket").join(nodes.select("node", "sketch"), "node"), "buckets")
 
     # only texts that share a bucket are needed again, and they are gathered once
-    texts = stored(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(only(docs, stored(members.select(F.col("node").alias("doc_id")).distinct(), "nodes")), "texts")
     likely = likely_links(members.withColumn("group", F.col("node")), percent / 100)
     groups = components(verified(likely, texts, percent, size))
     placed = members.join(groups, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("group"), "sketch")

@@ -14,13 +14,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grossnet.session import work_dir
 
 #: Bytes of text handled at once in a task; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Bits of a Bloom filter (8 MB).  With more entries more rows pass to the exact joins; none are lost.
+FILTER_BITS = 1 << 26
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -136,3 +139,47 @@ def map_blocks(df: DataFrame, rows: Callable[[pa.RecordBatch, np.ndarray, np.nda
             yield pa.RecordBatch.from_pydict(rows(*block))
 
     return df.mapInArrow(run, schema)
+
+
+def bloom_filter(df: DataFrame, hashed: str | Column) -> Callable[[np.ndarray], np.ndarray]:
+    """A test, for use in tasks, of which 64-bit hashes may be among those in ``hashed``: two bits each, set on the executors."""
+    places = F.array(F.pmod("h", F.lit(FILTER_BITS)), F.pmod(F.shiftright("h", 32), F.lit(FILTER_BITS)))
+    bit = df.select((F.col(hashed) if isinstance(hashed, str) else hashed).alias("h")).select(F.explode(places).alias("bit"))
+    bit = bit.select((F.col("bit") / 32).cast("int").alias("word"), F.expr("shiftleft(1L, int(bit % 32))").alias("bit"))
+    found = bit.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    held = df.sparkSession.sparkContext.broadcast(out)
+
+    def is_set(h: np.ndarray) -> np.ndarray:
+        h = h % np.uint64(FILTER_BITS)
+        return (held.value[h >> np.uint64(5)] >> (h & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+
+    def passed(h: np.ndarray) -> np.ndarray:
+        out = is_set(h)
+        out[out] = is_set(h[out] >> np.uint64(32))
+        return out
+
+    return passed
+
+
+def _may_be_in(ids: DataFrame) -> Column:
+    """Whether doc_id may be one of ``ids``: true for all that are, and for few others."""
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    passed = bloom_filter(ids, key)
+
+    def test(h):
+        return h.__class__(passed(h.to_numpy().view(np.uint64)))
+
+    return F.pandas_udf(test, "boolean")(key)
+
+
+def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` with a doc_id in ``ids`` (a stored table).  Few texts besides theirs are shuffled."""
+    return docs.where(_may_be_in(ids)).join(ids, "doc_id", "left_semi")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` with no doc_id in ``ids`` (a stored table), null included.  Few texts besides those left out are shuffled."""
+    maybe = _may_be_in(ids)
+    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*docs.columns))
