@@ -119,10 +119,11 @@ def join_losses(sales: DataFrame, product: DataFrame, customer: DataFrame, price
 
 def build_net_sales_table(t: Tables, path: str, report_path: str, sales: DataFrame | None = None) -> DataFrame:
     """Write the net sales table partitioned by fiscal year and month, and the missing-input counts."""
-    sales = cleaning.clean_sales(t) if sales is None else sales
-    storage.write_table(clean_net_sales(t, sales), path, MONTH_PARTITIONS)
-    losses = join_losses(sales, products(t), customers(t), cleaning.clean_prices(t),
-                         cleaning.clean_pre_deductions(t), cleaning.clean_post_deductions(t))
+    cleaned = (cleaning.clean_prices(t), cleaning.clean_pre_deductions(t), cleaning.clean_post_deductions(t))
+    inputs = [products(t), customers(t), *(cleaning.once(rows) for rows in cleaned)]
+    sales = cleaning.once(cleaning.clean_sales(t) if sales is None else sales)
+    storage.write_table(waterfall(sales, *inputs), path, MONTH_PARTITIONS)
+    losses = join_losses(sales, *inputs)
     storage.write_table(losses, report_path)
     return storage.read_table(t.spark, path, NET_SALES_TABLE_SCHEMA)
 
