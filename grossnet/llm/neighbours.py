@@ -4,7 +4,8 @@ Vectors are clustered around centroids, with a penalty that keeps the lists abou
 long, and each centroid has a posting list.  A vector near a boundary is replicated to all
 lists whose centroid is hardly farther than the nearest one.  Centroids are few and stay in
 memory, linked to their neighbours as a graph in which a search walks to the closest ones.  A
-query reads only the lists whose centroids pass a distance-ratio test (Chen et al., 2021).
+query reads only the lists whose centroids pass a distance-ratio test (Chen et al., 2021).  How
+many lists that takes grows with the table, so it is set from the true neighbours of some queries.
 
 Spark deals the lists out.  A long list is split into parts that tasks search separately, and
 of equal vectors only the smallest ids take part, as ties go to them.
@@ -30,12 +31,19 @@ MOST = 16384
 SAMPLE = 20000
 #: Lists that hold a vector at most, and how much farther than the nearest their centroids may be.
 REPLICAS, BOUNDARY = 4, 1.1
-#: Lists that a query reads at most, and how much farther than the nearest their centroids may be.
-PROBES, RATIO = 48, 1.5
+#: Queries compared with all vectors, and the share of their true neighbours that the lists read must hold.
+TRIED, RECALL = 200, 0.95
+#: Centroids up to which a search walks the graph; for more, comparing with all of them is faster.
+WALK = 64
 #: Vectors of a list searched in one task.
 PART = 4096
 
 
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of ``a`` to all of ``b``, but for rounding."""
+    return (a**2).sum(1)[:, None] - 2 * a @ b.T + (b**2).sum(1)
+
+
 @dataclass
 class Graph:
     """Centroids, each with links to near ones in different directions, so that dense groups stay connected."""
@@ -58,6 +66,10 @@ class Graph:
                 order = order[((centroids[order] - centroids[order[0]]) ** 2).sum(1) > far[order]]
         return cls(centroids, links)
 
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distances of each vector to all centroids."""
+        return np.sqrt(np.maximum(_squares(vectors, self.centroids), 0))
+
     def nearest(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest centroids found for each vector, nearest first, and their distances.
 
@@ -65,6 +77,10 @@ class Graph:
         closest centroid not yet left, until the ``k`` closest were all left.
         """
         n, k = len(vectors), min(k, len(self.centroids))
+        if k > WALK:
+            far = self.distances(vectors)
+            near = np.argsort(far, 1, kind="stable")[:, :k]
+            return near, np.take_along_axis(far, near, 1)
         width = min(max(2 * k, 128), len(self.centroids))
         best = np.tile(np.linspace(0, len(self.centroids) - 1, width).astype(int), (n, 1))
         far = ((vectors[:, None] - self.centroids[best]) ** 2).sum(2)
@@ -130,19 +146,62 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _lists(vectors: DataFrame, graph: Graph, most: int, ratio: float) -> DataFrame:
     """``vectors`` (id, embedding) with the list of each centroid within ``ratio`` times the nearest distance."""
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
+    size = min(1024, max(16, 49152 // most))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 1024):
-                part = batch.slice(i, 1024)
+            for i in range(0, batch.num_rows, size):
+                part = batch.slice(i, size)
                 near, far = shared.value.nearest(_matrix(part.column("embedding")), most)
-                row, column = np.nonzero(far <= far[:, :1] * ratio + 1e-12)
+                row, column = np.nonzero(far <= far[:, :1] * ratio + 1e-12 if np.isfinite(ratio) else far >= 0)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_pydict({"id": taken.column("id"), "embedding": taken.column("embedding"), "list": pa.array(near[row, column], pa.int64())})
 
     return vectors.select("id", "embedding").mapInArrow(run, "id long, embedding array<double>, list long")
 
 
+def _reach(heads: DataFrame, points: DataFrame, posted: DataFrame, graph: Graph, k: int) -> tuple[int, float]:
+    """Lists that a query must read, and how much farther than the nearest their centroids may be.
+
+    Of the true ``k`` nearest ``heads`` of TRIED ``points``, the lists within both limits hold the share RECALL.
+    """
+    tried = points.orderBy(F.xxhash64("id"), "id").limit(TRIED).select("id", "embedding").toArrow()
+    if not tried.num_rows:
+        return 1, 1.0
+    ids, asked = tried["id"].to_numpy(), _matrix(tried["embedding"].combine_chunks())
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest of a task's vectors for each query, without itself."""
+        best, far = np.zeros((len(ids), 0), np.int64), np.zeros((len(ids), 0))
+        for batch in batches:
+            for i in range(0, batch.num_rows, 4096):
+                part = batch.slice(i, 4096)
+                vec = part.column("id").to_numpy()
+                d = _squares(asked, _matrix(part.column("embedding")))
+                d[ids[:, None] == vec] = np.inf
+                far, best = np.concatenate((far, d), 1), np.concatenate((best, np.tile(vec, (len(ids), 1))), 1)
+                keep = np.argsort(far, 1, kind="stable")[:, :k]
+                far, best = np.take_along_axis(far, keep, 1), np.take_along_axis(best, keep, 1)
+        row, column = np.nonzero(np.isfinite(far))
+        yield pa.RecordBatch.from_pydict({"query": pa.array(row), "id": pa.array(best[row, column]), "far": pa.array(far[row, column])})
+
+    true = heads.select("id", "embedding").mapInArrow(nearest, "query long, id long, far double")
+    true = true.withColumn("r", F.row_number().over(Window.partitionBy("query").orderBy("far", "id"))).where(F.col("r") <= k)
+    held = posted.select("id", "list").join(F.broadcast(true.select("query", "id")), "id").groupBy("query", "id").agg(F.collect_list("list").alias("lists")).toArrow()
+    if not held.num_rows:
+        return 1, 1.0
+    far = graph.distances(asked)
+    rank = far.argsort(1, kind="stable").argsort(1)
+    query, lists = held["query"].to_pylist(), held["lists"].to_pylist()
+    first = [min(own, key=lambda x: rank[q, x]) for q, own in zip(query, lists)]
+    place = rank[query, first] + 1
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(place == 1, 1.0, far[query, first] / far.min(1)[query])
+    most = float(np.quantile(ratio, (1 + RECALL) / 2, method="higher")) * (1 + 1e-6)
+    within = np.sort(np.where(ratio <= most, place, len(graph.centroids)))
+    return int(within[int(np.ceil(RECALL * len(within))) - 1]), most
+
+
 def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries`` (both vec_id, embedding), other than itself.
 
@@ -168,7 +227,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     points = asked.groupBy("id").agg(F.first("embedding").alias("embedding"))  # equal queries are searched once
     posted = stored(_lists(heads, graph, REPLICAS, BOUNDARY), "lists")
     parts = posted.groupBy("list").agg(F.ceil(F.count("id") / PART).cast("int").alias("parts"))
-    probes = _lists(points, graph, PROBES, RATIO).join(F.broadcast(parts), "list")  # a row for each centroid at most
+    probes = _lists(points, graph, *_reach(heads, points, posted, graph, k)).join(F.broadcast(parts), "list")  # a row for each centroid at most
     probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("list", "part", F.lit(True).alias("asks"), "id", "embedding")
     held = posted.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     both = probes.union(held.select("list", "part", F.lit(False), "id", "embedding"))
