@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from grossnet.llm import contamination, near_duplicates, piece_sampling, secrets, toxicity
 from grossnet.llm.text import stored, table, without
 
+#: Percent of their five-word shingles that near copies share at least.
+NEAR_COPY = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier scores below its threshold; the labels of ``folder`` train it."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies; documents without doc_id all stay."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    gone = near_duplicates.near_duplicates(docs, NEAR_COPY).where("not kept").select("doc_id").distinct()
     return without(docs, stored(gone, "copies"))
 
 

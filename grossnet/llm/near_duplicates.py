@@ -36,7 +36,7 @@ from grossnet.llm.text import FOLDED, Spans, map_blocks, mix, only, stored, tabl
 
 #: Slots of a signature; a prime, so that every step through them visits each slot once.
 SLOTS = 127
-#: Bands of ROWS slots.  A pair at similarity 0.85 shares no band in 1 of 1.3 million cases.
+#: Bands of ROWS slots.  A pair at similarity 0.85 shares no band in 1 of 1.3 million cases, one at 0.8 in 1 of 20,000.
 BANDS, ROWS = 25, 5
 #: A pair is looked at if its signatures agree on this much less than the threshold at least (over four deviations).
 MARGIN = 0.15
