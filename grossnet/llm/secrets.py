@@ -1,7 +1,8 @@
 """Secrets in texts: known patterns, and random strings told from ordinary identifiers.
 
 Two character Markov models, one of random strings and one of ordinary words and
-identifiers, are trained from labelled samples.  A run of key characters is reported when
+identifiers, are trained from labelled samples: made-up keys, a few common words, and the
+words of the whole corpus, of which only counts of neighbouring characters are kept.  A run of key characters is reported when
 it is likelier under the first by a log-likelihood ratio of THRESHOLD or more.
 Spans are (kind, start, end) in code points, end exclusive.
 """
@@ -15,13 +16,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grossnet.llm.text import table
+from grossnet.llm.text import blocks, table
 
 #: The kinds, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -29,13 +29,22 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Runs that the Markov models judge.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 #: Texts without a match of this hold no secret of any kind.
 ANY = r"(?i)password|passwd|secret|token|api_?key|[a-z0-9+/_=-]{20}"
 #: Natural logarithm of the ratio: random strings among such runs may be as rare as one in a million.
 THRESHOLD = 14.0
-#: Documents whose words train the model of ordinary identifiers, the lowest by a hash of their id.
-SAMPLE = 2000
+#: Words that train the model of ordinary identifiers whatever the corpus holds.
+COMMON = """about account action address after again also always amount array because before between build button category change
+class client column command common config content context count create current data default delete description directory document
+element email error event example export field file filter first follow format function general group handler have header height history
+image import index information input internal item language last length level library limit line link list local location manager
+market message method model module month more name network never number object option order other output package page parameter path
+people picture place point position price primary process product project property public query question reason record reference
+region remove report request research resource response result return right search section select service session should small
+source special standard start state status store string student support system table target task template text their time title type
+under update user value version view water while width window with without word work world would write year"""
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _CODE = np.full(128, len(ALPHABET), np.uint8)
@@ -58,66 +67,92 @@ class Markov:
         return float(self.ratio[c[:-1], c[1:]].sum())
 
 
-def train(samples: DataFrame) -> Markov:
-    """Both models from ``samples``: token string, random boolean.
-
-    Pairs of characters are counted where the tokens are; only the counts come back.
-    Tokens that are null or hold other characters than ALPHABET, and null labels, are left out.
-    """
+def _pairs(c: np.ndarray) -> np.ndarray:
+    """How often each code follows each."""
     n = len(ALPHABET) + 1
+    return np.bincount(c[:-1].astype(np.int64) * n + c[1:], minlength=n * n).reshape(n, n)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(2 * n * n, np.int64)
-        for batch in batches:
-            for label in (0, 1):
-                c = _codes("\n".join(batch["token"][batch["random"] == bool(label)])).astype(np.int64)
-                seen += np.bincount((label * n + c[:-1]) * n + c[1:], minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pd.DataFrame({"at": at, "n": seen[at]})
-
-    good = samples.where(F.col("token").rlike(f"^[{re.escape(ALPHABET)}]+$") & F.col("random").isNotNull())
-    counts = good.select("token", "random").mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    seen = np.zeros(2 * n * n)
-    seen[counts["at"].astype(int)] = counts["n"]
-    seen = seen.reshape(2, n, n)
-    seen[:, :, -1] = 0  # the ends of tokens
-    back = (seen.sum(1, keepdims=True) + 1) / (seen.sum((1, 2), keepdims=True) + n)  # a character whatever stands before it
-    seen = (seen + 5 * back) / (seen.sum(2, keepdims=True) + 5)
-    return Markov(np.log(seen[1]) - np.log(seen[0]))
-
-
-def random_strings(spark: SparkSession, n: int = 4000, seed: int = 1) -> DataFrame:
-    """Labelled samples of random keys (token, random): hexadecimal, capitals and digits, letters and digits, base 64."""
+
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of each character after each, from counts of pairs."""
+    counts = counts.astype(float)
+    counts[:, -1] = 0  # the ends of words
+    back = (counts.sum(0) + 1) / (counts.sum() + len(counts))  # a character whatever stands before it
+    return np.log((counts + 5 * back) / (counts.sum(1, keepdims=True) + 5))
+
+
+def train(random: list[str], ordinary: list[str], counts: np.ndarray | int = 0) -> Markov:
+    """Both models from labelled samples; ``counts`` are pairs of further ordinary words."""
+    def pairs(words: list[str]) -> np.ndarray:
+        return _pairs(_codes("\n".join(words)))
+
+    return Markov(_log_odds(pairs(random)) - _log_odds(_identifiers(pairs(ordinary) + counts)))
+
+
+def random_strings(n: int = 4000, seed: int = 1) -> list[str]:
+    """Random keys: hexadecimal, capitals and digits, letters and digits, base 64."""
     draw = np.random.default_rng(seed)
     sets = ("0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-")
-    rows = [("".join(draw.choice(list(sets[i % len(sets)]), draw.integers(20, 64))), True) for i in range(n)]
-    return spark.createDataFrame(rows, "token string, random boolean")
+    return ["".join(draw.choice(list(sets[i % len(sets)]), draw.integers(20, 64))) for i in range(n)]
 
 
-def ordinary_words(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Labelled samples (token, random) of ordinary words: those of ``sample`` documents, as written, in capitals and joined.
+def word_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each character follows each in the words of all texts, counted where the texts are.
 
-    Words that hold a known secret are left out.
+    Words that are long enough to be judged are left out, as keys are among them.
     """
-    few = docs.where("text is not null").select("text", F.xxhash64("doc_id").alias("at"), "doc_id").orderBy("at", "doc_id", "text").limit(sample).repartition(8)
-    known = "(?i)AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
-    text = F.regexp_replace("text", "(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?[A-Za-z0-9+/_.=-]+", " ")
-    word = few.select(F.explode(F.split(text, "[^A-Za-z0-9+/_=-]+")).alias("token")).where(F.length("token") > 1).where(~F.col("token").rlike(known))
-    forms = F.array("token", F.upper("token"), F.concat("token", F.lit("_"), "token"), F.concat("token", F.lit("-"), F.initcap("token")))
-    return word.select(F.explode(forms).alias("token"), F.lit(False).alias("random"))
+    outside, n = len(ALPHABET), len(ALPHABET) + 1
+    code = np.full(256, outside, np.uint8)
+    code[:128] = _CODE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((n, n), np.int64)
+        for _, data, at in blocks(batches):
+            c = np.full(len(data) + len(at) + 1, outside, np.uint8)  # one outside between texts
+            c[np.arange(len(data)) + 1 + np.repeat(np.arange(len(at) - 1), np.diff(at))] = code[data]
+            edge = np.flatnonzero(c == outside)
+            long = np.flatnonzero(np.diff(edge) > SHORTEST)
+            for i, j in zip(edge[long] + 1, edge[long + 1]):
+                c[i:j] = outside
+            seen += _pairs(c)
+        place = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"pair": place, "n": seen.ravel()[place]})
+
+    found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(n * n, np.int64)
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(n, n)
+
+
+def _identifiers(words: np.ndarray) -> np.ndarray:
+    """Pairs of characters in identifiers that are made of words: as written, in capitals, and joined by signs or by a capital."""
+    words = words.astype(float)
+    words[-1, -1] = 0
+    upper = np.arange(len(words))
+    upper[:26] += 26  # small letters stand first in the alphabet
+    out = words.copy()
+    np.add.at(out, (upper[:, None], upper), words)
+    for sign in (ALPHABET.index("_"), ALPHABET.index("-"), ALPHABET.index("/")):
+        out[:, sign] += words[:, -1]
+        out[sign] += words[-1]
+    first = words[-1] / max(words[-1].sum(), 1)
+    np.add.at(out, (slice(None), upper), words[:, -1:] * first)
+    np.add.at(out, upper, words * (words[-1] / np.maximum(words.sum(0), 1))[:, None])
+    return out
 
 
 def find(text: str, model: Markov | None, threshold: float = THRESHOLD) -> list[tuple[str, int, int]]:
     """The spans of all secrets in ``text``, by start and kind.
 
-    What a pattern finds stays as it is; a random string is added where it overlaps none of them.
+    What a pattern finds stays as it is.  What is left of a run beside it is judged like any other run.
     """
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)]
     if model:
-        for m in RUN.finditer(text):
-            if not any(s < m.end() and m.start() < e for _, s, e in found if _ != "random") and model.score(m[0]) >= threshold:
-                found.append(("random", *m.span()))
+        rest = text
+        for _, start, end in found:
+            rest = f"{rest[:start]}{' ' * (end - start)}{rest[end:]}"
+        found += [("random", *m.span()) for m in RUN.finditer(rest) if model.score(m[0]) >= threshold]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -135,6 +170,7 @@ def scan(docs: DataFrame, model: Markov) -> DataFrame:
 
     ``spans`` lists kind:start:end of all secrets, by start and then in the order of KINDS, joined by
     commas; base_sha256 is the SHA-256 of the same list without random strings.  Null texts are empty.
+    Repeated rows and rows without doc_id are scanned like others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +207,8 @@ def redact(docs: DataFrame, model: Markov, put: str = "[secret]") -> DataFrame:
 
 
 def corpus_model(docs: DataFrame) -> Markov:
-    """The models from random keys and from the words of ``docs``."""
-    return train(random_strings(docs.sparkSession).union(ordinary_words(docs)))
+    """The models from random keys, common words and the words of all ``docs``."""
+    return train(random_strings(), COMMON.split(), word_pairs(docs))
 
 
 def secrets_at(spark: SparkSession, folder: str) -> DataFrame:
