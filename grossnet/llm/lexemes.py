@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from grossnet.llm.text import FOLDED, SPACE, Spans
+from grossnet.llm.text import BYTES, FOLDED, SPACE, Spans
 
 _LETTER, _DIGIT, _SIGN, _SPACE = 1, 2, 3, 0
 _KIND = np.full(256, _SIGN, np.uint8)
@@ -97,7 +97,13 @@ class Memory:
         self.learn, self.forget, self.known = learn, forget, Known()
 
     def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        keys = Spans(FOLDED[data]).hash(starts, ends) | np.uint64(1)
+        keys = Spans(FOLDED[data]).hash(starts, ends)
+        special = np.zeros(len(data) + 1, np.int64)
+        special[1:-1] = np.cumsum((data[:-1] == 60) & (data[1:] == 124))
+        special = np.flatnonzero(special[np.maximum(ends - 1, starts)] > special[starts]) if len(data) else starts
+        if len(special):  # <|...|> can be a special token, for which case counts
+            keys[special] = Spans(BYTES[data]).hash(starts[special], ends[special]) ^ np.uint64(2)
+        keys |= np.uint64(1)
         if self.known.count > REMEMBER:
             self.known = Known()
             self.forget()
