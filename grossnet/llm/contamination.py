@@ -43,6 +43,12 @@ def _runs(data: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.
     return tokens, first, begin, Spans(tokens).hash(begin, begin + least)
 
 
+def _whole(tokens: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of fewer than ``least`` words, at least one, and the hash of all words of each."""
+    short = np.flatnonzero((np.diff(first) < least) & (np.diff(first) > 0))
+    return short, Spans(tokens).hash(first[short], first[short + 1])
+
+
 def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST) -> list[tuple[int, int, int]]:
     """(start in item, start in text, length) of the tiles, longest first; GAP in ``text`` belongs to none."""
     sides, free, out = (Spans(item), Spans(text)), (np.ones(len(item), bool), text != GAP), []
@@ -81,25 +87,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     Returns doc_id, item_id, n_tiles, covered (words in tiles), n_words (of the item) and coverage,
     for coverage of at least ``coverage``.
 
-    * Null and empty texts contain nothing.  Items of fewer than ``least`` words are never found.
+    * Null and empty texts contain nothing.  An item of fewer than ``least`` words is found where all of it stands in one piece.
     * Rows without doc_id or item_id take no part.  Rows that repeat an id are compared one by one, and the best counts.
     """
 
     def item_rows(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
         tokens, first, begin, runs = _runs(data, at, least)
-        return {"item_id": batch.column("item_id"), "item": _lists(tokens, first[1:]), "seeds": _lists(runs, np.searchsorted(begin, first[1:]))}
+        short, whole = _whole(tokens, first, least)
+        begin, runs = np.append(begin, first[short]), np.append(runs, whole)
+        order = np.argsort(begin, kind="stable")
+        return {"item_id": batch.column("item_id"), "item": _lists(tokens, first[1:]), "seeds": _lists(runs[order], np.searchsorted(begin[order], first[1:]))}
 
     items = map_blocks(benchmark.where("item_id is not null").select("item_id", "text"), item_rows,
                        f"item_id {dict(benchmark.dtypes)['item_id']}, item array<long>, seeds array<long>")
     items = stored(items.withColumn("item_row", F.monotonically_increasing_id()), "items")
-    seeds = items.select("item_row", F.size("item").alias("n_words"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = items.select("item_row", F.size("item").alias("n_words"), F.explode("seeds").alias("seed"))
+    seeds = seeds.groupBy("item_row", "n_words", "seed").agg(F.count("seed").alias("places"))
     passed = bloom_filter(seeds, "seed")
+    lengths = [least] + [r.n_words for r in seeds.where(F.col("n_words") < least).select("n_words").distinct().collect()]
 
     def doc_rows(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
-        tokens, first, begin, runs = _runs(data, at, least)
-        hit = np.flatnonzero(passed(runs))
-        begin, runs = begin[hit], runs[hit]
-        depth = np.bincount(begin, minlength=len(tokens) + 1) - np.bincount(begin + least, minlength=len(tokens) + 1)
+        begin, size, runs = [], [], []
+        for n in lengths:
+            tokens, first, start, run = _runs(data, at, n)
+            hit = np.flatnonzero(passed(run))
+            begin.append(start[hit])
+            size.append(np.full(len(hit), n))
+            runs.append(run[hit])
+        order = np.argsort(np.concatenate(begin), kind="stable")
+        begin, size, runs = (np.concatenate(x)[order] for x in (begin, size, runs))
+        depth = np.bincount(begin, minlength=len(tokens) + 1) - np.bincount(begin + size, minlength=len(tokens) + 1)
         inside = np.cumsum(depth) > 0
         cut = np.searchsorted(begin, first)
         keep = np.flatnonzero(np.diff(cut))
@@ -117,14 +134,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     hits = stored(hits.withColumn("doc_row", F.monotonically_increasing_id()), "hits")
     pairs = hits.select("doc_row", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
     # each word in a tile is in one of its seeds, and a seed has ``least`` words
-    pairs = pairs.groupBy("doc_row", "item_row", "n_words").count().where(F.col("count") * least >= F.col("n_words") * coverage)
+    pairs = pairs.groupBy("doc_row", "item_row", "n_words").agg(F.sum("places").alias("places")).where(F.col("places") * least >= F.col("n_words") * coverage)
+    pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_row", "item_row")
     both = pairs.join(hits.select("doc_row", "doc_id", "found"), "doc_row").join(items.select("item_row", "item_id", "item"), "item_row")
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, covered = [], []
             for item, found in zip(batch.column("item"), batch.column("found")):
-                t = tiles(item.values.to_numpy().view(np.uint64), found.values.to_numpy().view(np.uint64), least)
+                t = tiles(item.values.to_numpy().view(np.uint64), found.values.to_numpy().view(np.uint64), min(least, len(item)))
                 n.append(len(t))
                 covered.append(sum(x[2] for x in t))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "n_tiles": pa.array(n, pa.int32()),
