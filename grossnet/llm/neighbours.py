@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grossnet.llm.text import stored, table
+from grossnet.llm.text import some, stored, table
 
 #: Vectors to a list, on average, while there are less than MOST lists.
 LIST = 256
@@ -33,8 +33,6 @@ SAMPLE = 20000
 REPLICAS, BOUNDARY = 4, 1.1
 #: Queries compared with all vectors, and the share of their true neighbours that the lists read must hold.
 TRIED, RECALL = 200, 0.95
-#: Centroids up to which a search walks the graph; for more, comparing with all of them is faster.
-WALK = 64
 #: Vectors of a list searched in one task.
 PART = 4096
 
@@ -77,7 +75,7 @@ class Graph:
         closest centroid not yet left, until the ``k`` closest were all left.
         """
         n, k = len(vectors), min(k, len(self.centroids))
-        if k > WALK:
+        if k == len(self.centroids):
             far = self.distances(vectors)
             near = np.argsort(far, 1, kind="stable")[:, :k]
             return near, np.take_along_axis(far, near, 1)
@@ -127,16 +125,18 @@ def balanced_centroids(vectors: np.ndarray, k: int, rounds: int = 12, seed: int
     return centroids[size > 0]
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, dims: int | None = None) -> DataFrame:
     """vec_id and embedding (doubles) of rows with an id and a vector of finite numbers that are not all zero.
 
-    Vectors of another length than most have are left out as well.
+    Vectors of another length than ``dims`` are left out as well, or without it than most have.
     """
     ok = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     good = good.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ok)
-    usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (usual["n"] if usual else 0))
+    if dims is None:
+        usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        dims = usual["n"] if usual else 0
+    return good.where(F.size("embedding") == dims)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -165,7 +165,7 @@ def _reach(heads: DataFrame, points: DataFrame, posted: DataFrame, graph: Graph,
 
     Of the true ``k`` nearest ``heads`` of TRIED ``points``, the lists within both limits hold the share RECALL.
     """
-    tried = points.orderBy(F.xxhash64("id"), "id").limit(TRIED).select("id", "embedding").toArrow()
+    tried = some(points, TRIED, "id").select("id", "embedding").toArrow()
     if not tried.num_rows:
         return 1, 1.0
     ids, asked = tried["id"].to_numpy(), _matrix(tried["embedding"].combine_chunks())
@@ -219,10 +219,10 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     schema = "query_id long, rank int, vec_id long, score double"
     if not n:
         return spark.createDataFrame([], schema)
-    sample = heads.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
-    graph = Graph.of(balanced_centroids(_matrix(sample["embedding"].combine_chunks()), min(MOST, -(-n // LIST))))
+    sample = _matrix(some(heads, SAMPLE, "id").select("embedding").toArrow()["embedding"].combine_chunks())
+    graph = Graph.of(balanced_centroids(sample, min(MOST, -(-n // LIST))))
 
-    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
+    asked = usable(queries, sample.shape[1]).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     asked = stored(asked.join(heads, "embedding", "left").withColumn("id", F.coalesce("id", "query_id")), "queries")
     points = asked.groupBy("id").agg(F.first("embedding").alias("embedding"))  # equal queries are searched once
     posted = stored(_lists(heads, graph, REPLICAS, BOUNDARY), "lists")

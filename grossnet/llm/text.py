@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from grossnet.session import work_dir
 
 #: Bytes of text handled at once in a task; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Bits of a Bloom filter (8 MB).  With more entries more rows pass to the exact joins; none are lost.
 FILTER_BITS = 1 << 26
 
@@ -137,6 +137,7 @@ def map_blocks(df: DataFrame, rows: Callable[[pa.RecordBatch, np.ndarray, np.nda
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             yield pa.RecordBatch.from_pydict(rows(*block))
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     return df.mapInArrow(run, schema)
 
@@ -163,9 +164,9 @@ def bloom_filter(df: DataFrame, hashed: str | Column) -> Callable[[np.ndarray],
     return passed
 
 
-def _may_be_in(ids: DataFrame) -> Column:
-    """Whether doc_id may be one of ``ids``: true for all that are, and for few others."""
-    key = F.xxhash64(F.col("doc_id").cast("long"))
+def _may_be_in(ids: DataFrame, by: str) -> Column:
+    """Whether ``by`` may be one of ``ids``: true for all that are, and for few others."""
+    key = F.xxhash64(F.col(by).cast("long"))
     passed = bloom_filter(ids, key)
 
     def test(h):
@@ -174,12 +175,28 @@ def _may_be_in(ids: DataFrame) -> Column:
     return F.pandas_udf(test, "boolean")(key)
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with a doc_id in ``ids`` (a stored table).  Few texts besides theirs are shuffled."""
-    return docs.where(_may_be_in(ids)).join(ids, "doc_id", "left_semi")
+def only(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` is in ``ids`` (a stored table).  Few texts besides theirs are shuffled."""
+    return docs.where(_may_be_in(ids, by)).join(ids, by, "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with no doc_id in ``ids`` (a stored table), null included.  Few texts besides those left out are shuffled."""
-    maybe = _may_be_in(ids)
-    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*docs.columns))
+def without(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` is not in ``ids`` (a stored table), null included.  Few texts besides those left out are shuffled."""
+    maybe = _may_be_in(ids, by)
+    return docs.where(~maybe).union(docs.where(maybe).join(ids, by, "left_anti").select(*docs.columns))
+
+
+def some(rows: DataFrame, n: int, key: str) -> DataFrame:
+    """The ``n`` rows with the smallest hash of ``key``, which no two rows share.  Of more rows, only about twice as many reach the task that picks them."""
+    place, of = F.pmod(F.xxhash64(key), F.lit(1 << 40)), rows.count()
+    if of > 4 * n:
+        rows = rows.where(place < (1 << 40) * (2 * n + 100) // of)
+    return rows.orderBy(place, key).limit(n)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for each row, and the name of that column, which no other has."""
+    name = "row"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
