@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grossnet.llm.text import FOLDED, NOT_ALNUM, Spans, map_blocks, table, words
+from grossnet.llm.text import FOLDED, NOT_ALNUM, Spans, blocks, map_blocks, some, table, words
 
 #: Lengths in bytes of the beginnings of longer words that are features.
 STEMS = (4, 5, 6)
@@ -29,6 +29,8 @@ SAMPLE = 3000
 FEATURES, EVIDENCE = 4096, 25.0
 #: Share of the texts with a feature that are toxic by the class prior, at least.
 PURITY = 0.5
+#: Share of toxic documents where no labels tell it.
+PRIOR = 0.05
 THRESHOLD = 0.7
 
 
@@ -123,9 +125,10 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 4
 
 
 def train(docs: DataFrame, toxic: DataFrame, prior: float, sample: int = SAMPLE) -> Classifier:
-    """A classifier from ``docs`` (doc_id, text) and the ids of ``toxic`` ones; all other documents are unlabelled.
+    """A classifier from ``docs`` (doc_id, text) and the ids of ``toxic`` ones.
 
-    At most ``sample`` toxic and twice as many other documents are used, those with the smallest hash of their id.
+    The unlabelled texts are a sample of all ``docs``, known toxic ones among them, as the risk estimate asks for.
+    At most ``sample`` toxic and twice as many unlabelled documents are used, those with the smallest hash of their id.
     Only their features come to the driver.
     """
 
@@ -136,36 +139,42 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, sample: int = SAMPLE)
         return {"toxic": batch.column("toxic"), "features": pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array((pairs & 0xFFFFFFFF).astype(np.uint32).view(np.int32), pa.int32()))}
 
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(toxic.select("doc_id").distinct().withColumn("toxic", F.lit(True)), "doc_id", "left")
-    ids = ids.withColumn("toxic", F.coalesce("toxic", F.lit(False)))
-    chosen = [ids.where(F.col("toxic") == flag).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for flag, n in ((True, sample), (False, 2 * sample))]
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    known = ids.join(toxic.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = [some(x, n, "doc_id").withColumn("toxic", F.lit(flag)) for x, n, flag in ((known, sample, True), (ids, 2 * sample, False))]
     few = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     got = map_blocks(few.select("toxic", "text"), rows, "toxic boolean, features array<int>").toArrow()
     texts = [f.values.to_numpy().view(np.uint32).astype(np.int64) for f in got["features"]]
     return fit(texts, np.array(got["toxic"].to_pylist(), bool), prior)
 
 
-def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``docs`` with score (0 to 1) of each whole text; a null text scores as an empty one."""
+def toxicity(text: str, classifier: Classifier) -> Column:
+    """The score (0 to 1) of each whole text of the column ``text``; a null text scores as an empty one."""
 
-    def rows(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> dict:
-        keep = {c: batch.column(c) for c in batch.schema.names if c != "score"}
-        return keep | {"score": pa.array(classifier.scores(data, at), pa.float64())}
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = [classifier.scores(data, at) for _, data, at in blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
+
+    return F.arrow_udf(scores, "double")(F.col(text))
 
-    docs = docs.drop("score")
-    schema = docs.withColumn("score", F.lit(0.0)).schema
-    return map_blocks(docs, rows, schema)
+
+def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """``docs`` with the ``toxicity`` of its texts as score; a column of that name is replaced.  Repeated rows and rows without doc_id are scored too."""
+    return docs.withColumn("score", toxicity("text", classifier))
 
 
-def learned(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> Classifier:
+def learned(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, prior: float | None = None) -> Classifier:
     """A classifier from the labels (doc_id, toxic) of all rows outside fold ``held_out``.
 
-    A row's fold is crc32(doc_id) modulo ``folds``.  The labelled rows give the class prior.
+    A row's fold is crc32(doc_id) modulo ``folds``.  ``prior`` is the share of toxic documents in the corpus.  Without it, the
+    labelled rows give it if some are clean, and PRIOR stands in if all are toxic, as then they say nothing of the corpus.
     """
     open_fold = F.crc32(F.col("doc_id").cast("string")) % folds != held_out
     known = labels.where(open_fold & F.col("toxic").isNotNull())
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    return train(docs.where(open_fold), known.where("toxic = 1"), min(max(share, 0.01), 0.5))
+    if prior is None:
+        prior = PRIOR if share in (0, 1) else share
+    return train(docs.where(open_fold), known.where("toxic = 1"), prior)
 
 
 def toxicity_at(spark: SparkSession, folder: str) -> DataFrame:
