@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grossnet.llm.text import BYTES, Spans, bloom_filter, map_blocks, stored, table, utf8, words
+from grossnet.llm.text import BYTES, Spans, bloom_filter, map_blocks, stored, table, utf8, without, words
 
 #: What separates units.  A passage that was pasted into a line is still made of whole sentences.
 PARAGRAPH, LINE, SENTENCE = r"\n[ \t\r\f\v]*\n\s*", r"\n", r"\n|(?<=[.!?])\s+"
@@ -55,7 +55,7 @@ def units(docs: DataFrame, separator: str = SENTENCE, least_words: int = LEAST_W
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             rows, starts, ends, digests = [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 text = text.as_py() or ""
@@ -151,30 +151,35 @@ def repeated(docs: DataFrame, separator: str = SENTENCE, least_words: int = LEAS
     first = common.groupBy("key", "rest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     first = first.select("key", "rest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     later = common.join(first, ["key", "rest"]).where("doc_id != first_doc_id or start != first_start")
-    return later.select("doc_id", "start", "end", "first_doc_id", "first_start").union(stretches(docs)).distinct()
+    # all lines of an exact copy are repeated, so nothing in it is left to find
+    same = docs.groupBy(F.sha2("text", 256).alias("same")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("same")).join(same, "same").where("doc_id != first").select("doc_id").distinct()
+    one_each = without(docs.select("doc_id", "text"), stored(texts, "copies"))
+    return later.select("doc_id", "start", "end", "first_doc_id", "first_start").union(stretches(one_each)).distinct()
 
 
 def cut_repeated(docs: DataFrame, units: DataFrame) -> DataFrame:
     """``docs`` without the ``units`` (doc_id, start, end) in their texts; all else stays."""
-    cuts = units.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
-
-    names = docs.columns
+    names, spans = docs.columns, "cuts"
+    while spans.lower() in (c.lower() for c in names):
+        spans += "_"
+    cuts = units.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             out = []
-            for text, spans in zip(batch.column(at).to_pylist(), batch.column("_cuts").to_pylist()):
-                if text and spans:
+            for text, own in zip(batch.column(at).to_pylist(), batch.column(spans).to_pylist()):
+                if text and own:
                     kept, at_end = [], 0
-                    for s in spans:
+                    for s in own:
                         kept.append(text[at_end:s["start"]])
                         at_end = max(at_end, s["end"])
                     text = "".join(kept) + text[at_end:]
                 out.append(text)
             yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.column(at).type)).select(names)
 
-    return docs.join(cuts, "doc_id", "left").select(*docs.columns, "_cuts").mapInArrow(run, docs.schema)
+    return docs.join(cuts, "doc_id", "left").select(*docs.columns, spans).mapInArrow(run, docs.schema)
 
 
 def repeated_at(spark: SparkSession, folder: str) -> DataFrame:
