@@ -28,7 +28,9 @@ from grossnet.llm.text import BYTES, Spans, map_blocks, mix, table
 
 SEED = 1
 #: Stretches whose lattices a task remembers (about 200 bytes each); it starts anew beyond that.
-REMEMBER = 500_000
+REMEMBER = 150_000
+#: Lattices computed at once.
+PORTION = 1 << 12
 #: Log-probability of a byte piece: taken only where nothing else fits.
 BYTE = -40.0
 
@@ -98,12 +100,14 @@ class Pieces:
         new = np.flatnonzero(at < 0)
         if len(new):
             fresh, one = np.unique(keys[new], return_index=True)
-            zero, lead, piece, upto = self.lattice(data, starts[new[one]], ends[new[one]])
-            self.seen.add(fresh, zero + self.lead.n)
+            for i in range(0, len(fresh), PORTION):
+                some = new[one[i:i + PORTION]]
+                zero, lead, piece, upto = self.lattice(data, starts[some], ends[some])
+                self.seen.add(fresh[i:i + PORTION], zero + self.lead.n)
+                self.lead.extend(lead + self.piece.n)
+                self.piece.extend(piece)
+                self.upto.extend(upto)
             at[new] = self.seen.find(keys[new])
-            self.lead.extend(lead + self.piece.n)
-            self.piece.extend(piece)
-            self.upto.extend(upto)
         return at
 
     def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
