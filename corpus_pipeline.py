@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.llm import contamination, near_duplicates, piece_sampling, secrets, toxicity
-from grossnet.llm.text import stored, table, without
+from grossnet.llm.text import numbered, stored, table, without
 
 #: Percent of their five-word shingles that near copies share at least.
 NEAR_COPY = 80
@@ -23,19 +23,21 @@ NEAR_COPY = 80
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier scores below its threshold; the labels of ``folder`` train it."""
     classifier = toxicity.learned(docs, table(spark, folder, "labels"))
-    return toxicity.score(docs, classifier).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    return docs.where(toxicity.toxicity("text", classifier) < toxicity.THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies; documents without doc_id all stay."""
-    gone = near_duplicates.near_duplicates(docs, NEAR_COPY).where("not kept").select("doc_id").distinct()
-    return without(docs, stored(gone, "copies"))
+    """The first row of each group of near copies, also where rows repeat a doc_id or have none."""
+    rows, row = numbered(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), NEAR_COPY)
+    return without(rows, stored(found.where("not kept").select(F.col("doc_id").alias(row)), "copies"), row).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark table of ``folder``."""
-    found = contamination.contaminated(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return without(docs, stored(found, "contaminated"))
+    """Rows that hold no item of the benchmark table of ``folder``, whatever their doc_id."""
+    rows, row = numbered(docs)
+    found = contamination.contaminated(rows.select(F.col(row).alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return without(rows, stored(found.select(F.col("doc_id").alias(row)).distinct(), "contaminated"), row).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
