@@ -81,16 +81,12 @@ def with_fiscal_quarter(df: DataFrame, date_col: str = "date",
     return df.withColumn("fiscal_quarter", fiscal_quarter(date_col, start_month))
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Register ``get_fiscal_year`` and ``get_fiscal_quarter`` for ``spark.sql`` users.
+def sql_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Create ``get_fiscal_year`` and ``get_fiscal_quarter`` for ``spark.sql`` users, in ``database`` or, without one, for this session.
 
     They are SQL functions, so Catalyst inlines them; no Python runs per row.
     """
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION get_fiscal_year(calendar_date DATE) "
-        "RETURNS INT RETURN CAST(year(add_months(calendar_date, 4)) AS INT)"
-    )
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION get_fiscal_quarter(calendar_date DATE) "
-        "RETURNS STRING RETURN concat('Q', CAST(quarter(add_months(calendar_date, 4)) AS STRING))"
-    )
+    kind, where = ("", f"{database}.") if database else ("TEMPORARY ", "")
+    for name, result in (("get_fiscal_year", "INT RETURN CAST(year(add_months(calendar_date, 4)) AS INT)"),
+                         ("get_fiscal_quarter", "STRING RETURN concat('Q', CAST(quarter(add_months(calendar_date, 4)) AS STRING))")):
+        spark.sql(f"CREATE OR REPLACE {kind}FUNCTION {where}{name}(calendar_date DATE) RETURNS {result}")

@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its _SUCCESS file exists)."""
     return exists(spark, os.path.join(path, "_SUCCESS"))

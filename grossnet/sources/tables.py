@@ -51,6 +51,10 @@ SCHEMAS: dict[str, str] = {
         "date date, fiscal_year int, product_code string, customer_code bigint, "
         "forecast_quantity bigint"
     ),
+    "fact_invoice_lines": (
+        "invoice_id bigint, line_number int, invoice_date date, customer_code bigint, product_code string, "
+        "quantity bigint, net_price decimal(12,2)"
+    ),
     "expenses": "expense_id bigint, date date, category string, amount decimal(12,2), note string",
     "student_marks": "student_id bigint, student_name string, marks int",
 }
@@ -107,6 +111,16 @@ def _compatible(have: T.DataType, want: T.DataType) -> bool:
     return isinstance(want, T.StringType) and isinstance(have, T.StringType)
 
 
+# Columns that hold names typed by people; codes are not among them.
+NAMES = ("customer", "platform", "channel", "market", "sub_zone", "region", "division", "segment", "category", "product", "variant", "student_name")
+
+
+def collated(df: DataFrame, collation: str | None) -> DataFrame:
+    """``df`` with its name columns compared by ``collation``; without one, ``df`` itself."""
+    names = [c for c in df.columns if c in NAMES] if collation else []
+    return df.withColumns({c: F.collate(c, collation) for c in names}) if names else df
+
+
 class Tables:
     """The star-schema tables under one folder, read lazily and conformed.
 
@@ -115,18 +129,22 @@ class Tables:
     the tables of that database in Spark's catalog.  ``replace`` returns a bundle in which
     some tables are other DataFrames, for instance the clean tables of the load
     jobs or a micro-batch of a stream, so every operator runs unchanged on them.
+
+    By default names match exactly.  With ``collation``, for instance "UNICODE_CI_AI", the columns of NAMES compare
+    by it in joins, groups, filters and sorts: that one takes ``Café`` and ``CAFE`` for one name.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, frames: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, frames: dict[str, DataFrame] | None = None, collation: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.collation = collation
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
-    def catalog(cls, spark: SparkSession, database: str) -> "Tables":
+    def catalog(cls, spark: SparkSession, database: str, collation: str | None = None) -> "Tables":
         """The declared tables that ``database`` of Spark's catalog holds."""
         held = [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
-        return cls(spark, "", {name: conform(spark.table(f"{database}.{name}"), name) for name in held})
+        return cls(spark, "", {name: collated(conform(spark.table(f"{database}.{name}"), name), collation) for name in held}, collation)
 
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")
@@ -137,13 +155,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = conform(self.raw(name), name)
+            self._frames[name] = collated(conform(self.raw(name), name), self.collation)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.base_dir, merged)
+        return Tables(self.spark, self.base_dir, merged, self.collation)
 
 
 def table_scan(t: Tables, name: str = "fact_sales_monthly") -> DataFrame:

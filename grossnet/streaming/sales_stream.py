@@ -28,7 +28,7 @@ from grossnet.functions import money
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.operators.badges import DEFAULT_THRESHOLD
 from grossnet.plans import build, cleaning, storage
-from grossnet.plans.incremental import SalesStore, merge_sales_batch, refresh_partitions
+from grossnet.plans.incremental import SalesStore, merge_sales_batch, one_of, refresh_partitions
 from grossnet.session import work_dir
 from grossnet.sources.tables import SCHEMAS, Tables, conform
 
@@ -51,7 +51,7 @@ class Refresher:
 
     def refresh(self, store: SalesStore, touched: DataFrame, batch_id: str) -> None:
         keys = touched.select(*self.partition_by).distinct()
-        sales = store.clean().join(keys, self.partition_by, "left_semi")
+        sales = store.clean().where(one_of(keys, self.partition_by[0]))
         refresh_partitions(store, self.name, batch_id, self.compute(sales, keys), self.path,
                            self.partition_by, keys, self.schema)
 

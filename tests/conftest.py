@@ -14,7 +14,7 @@ from grossnet.sources.tables import Tables
 TABLES = [
     "dim_customer", "dim_product", "fact_gross_price", "fact_pre_invoice_deductions",
     "fact_post_invoice_deductions", "fact_sales_monthly", "fact_forecast_monthly", "expenses", "student_marks",
-    "fact_cost_of_goods",
+    "fact_cost_of_goods", "fact_invoice_lines",
 ]
 
 
