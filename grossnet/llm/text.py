@@ -169,10 +169,10 @@ def _may_be_in(ids: DataFrame, by: str) -> Column:
     key = F.xxhash64(F.col(by).cast("long"))
     passed = bloom_filter(ids, key)
 
-    def test(h):
-        return h.__class__(passed(h.to_numpy().view(np.uint64)))
+    def test(h: pa.Array) -> pa.Array:
+        return pa.array(passed(h.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return F.pandas_udf(test, "boolean")(key)
+    return F.arrow_udf(test, "boolean")(key)
 
 
 def only(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
