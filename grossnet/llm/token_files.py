@@ -85,6 +85,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder that Spark names, as in file:/a, hdfs://host/a, s3://bucket/a or /a."""
     if uri.startswith("file:/"):
         uri = "/" + uri[5:].lstrip("/")
+    if uri.startswith(("s3a://", "s3n://")):
+        uri = "s3" + uri[3:]
     return fs.FileSystem.from_uri(uri)
 
 
