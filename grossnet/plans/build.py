@@ -40,10 +40,6 @@ ACCURACY_REPORT_SCHEMA = (
 )
 BADGE_TABLE_SCHEMA = "market string, fiscal_year int, total_sold_quantity bigint, market_badge string"
 TOP5_SCHEMA = "report string, fiscal_year int, position int, name string, net_sales_in_millions decimal(18,2)"
-MISSING_INPUTS_SCHEMA = (
-    "fiscal_year int, total_rows bigint, no_product bigint, no_customer bigint, no_price bigint, "
-    "no_discount bigint, no_deduction bigint"
-)
 
 
 def products(t: Tables) -> DataFrame:

@@ -109,13 +109,6 @@ def forecast_demand(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
     return sig.select("date", *PAIR, _predict(weights, scale).alias("forecast_quantity"))
 
 
-def seasonal_baseline(sales: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
-                      horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Each pair's quantity in the same month a year earlier, for comparison."""
-    sig = signals(sales.where(F.col("date") < F.lit(cutoff)), cutoff, horizon)
-    return sig.select("date", *PAIR, _predict((1.0, 0.0, 0.0, 0.0), 1.0).alias("forecast_quantity"))
-
-
 def demand_forecast_model(t: Tables, path: str, cutoff: dt.date = DEFAULT_CUTOFF,
                           horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Train on clean sales before ``cutoff`` and write forecasts in the forecast table's schema."""
