@@ -234,8 +234,8 @@ def price_volume_mix(sales: DataFrame, prices: DataFrame, customer: DataFrame) -
         F.col("q").alias("q0"), F.col("r").alias("r0"))
     both = null_safe_join(per_product.where(F.col("q") > 0), before, ["market", "fiscal_year", "product_code"])
     d = "double"
-    price = both.groupBy("market", "fiscal_year").agg(F.sum(
-        F.col("r").cast(d) - F.col("q").cast(d) * F.col("r0").cast(d) / F.col("q0").cast(d)).alias("_price"))
+    effect = F.round(F.col("r").cast(d) - F.col("q").cast(d) * F.col("r0").cast(d) / F.col("q0").cast(d), 6)
+    price = both.groupBy("market", "fiscal_year").agg(F.sum(effect.cast("decimal(28,6)")).alias("_price"))  # exact in any order of rows
     out = null_safe_join(null_safe_join(totals, prior, ["market", "fiscal_year"], "left"), price,
                          ["market", "fiscal_year"], "left")
     has_prior = F.col("prior_sold_quantity") > 0
@@ -245,7 +245,7 @@ def price_volume_mix(sales: DataFrame, prices: DataFrame, customer: DataFrame) -
 
     volume = F.when(has_prior, cents((F.col("sold_quantity") - F.col("prior_sold_quantity")).cast(d)
                                      * F.col("prior_gross_sales").cast(d) / F.col("prior_sold_quantity").cast(d)))
-    price_effect = F.when(has_prior, cents(F.coalesce(F.col("_price"), F.lit(0.0))))
+    price_effect = F.when(has_prior, cents(F.coalesce(F.col("_price"), F.lit(0))))
     out = out.select("market", "fiscal_year", "prior_gross_sales", "gross_sales", "prior_sold_quantity",
                      "sold_quantity", volume.alias("volume_effect"), price_effect.alias("price_effect"))
     change = F.col("gross_sales") - F.col("prior_gross_sales")
@@ -561,7 +561,8 @@ GROSS_SALES_PRICE_VOLUME_MIX_SQL = build.CLEAN_CTES + """
 tot AS (SELECT market, fiscal_year, CAST(sum(q) AS BIGINT) AS q, CAST(sum(r) AS DECIMAL(28,2)) AS r
         FROM per GROUP BY market, fiscal_year),
 price AS (SELECT a.market, a.fiscal_year,
-                 sum(CAST(a.r AS DOUBLE) - CAST(a.q AS DOUBLE) * CAST(b.r AS DOUBLE) / CAST(b.q AS DOUBLE)) AS p
+                 sum(CAST(round(CAST(a.r AS DOUBLE) - CAST(a.q AS DOUBLE) * CAST(b.r AS DOUBLE) / CAST(b.q AS DOUBLE), 6)
+                     AS DECIMAL(28,6))) AS p
           FROM per a JOIN per b ON b.market IS NOT DISTINCT FROM a.market AND b.product_code = a.product_code
                                 AND b.fiscal_year = a.fiscal_year - 1
           WHERE a.q > 0 AND b.q > 0 GROUP BY a.market, a.fiscal_year),
@@ -570,7 +571,7 @@ bridge AS (
          t.q AS sold_quantity,
          CASE WHEN p.q > 0 THEN CAST(round(CAST(t.q - p.q AS DOUBLE) * CAST(p.r AS DOUBLE) / CAST(p.q AS DOUBLE), 2)
                                      AS DECIMAL(28,2)) END AS volume_effect,
-         CASE WHEN p.q > 0 THEN CAST(round(coalesce(x.p, 0.0), 2) AS DECIMAL(28,2)) END AS price_effect
+         CASE WHEN p.q > 0 THEN CAST(round(coalesce(x.p, 0), 2) AS DECIMAL(28,2)) END AS price_effect
   FROM tot t LEFT JOIN tot p ON p.market IS NOT DISTINCT FROM t.market AND p.fiscal_year = t.fiscal_year - 1
   LEFT JOIN price x ON x.market IS NOT DISTINCT FROM t.market AND x.fiscal_year = t.fiscal_year)
 SELECT *, CAST(gross_sales - prior_gross_sales - volume_effect - price_effect AS DECIMAL(28,2)) AS mix_effect
