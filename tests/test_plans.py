@@ -54,6 +54,12 @@ def test_no_python_evaluation(tables, make):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_sales_and_deductions_are_each_shuffled_once(tables):
+    # Both are grouped by their key, and then joined on it where they are.
+    lines = plan_of(build.clean_net_sales(tables)).splitlines()
+    assert sum("hashpartitioning" in line and "date#" in line for line in lines) == 2
+
+
 def test_global_ranking_gathers_only_partition_counts(tables):
     # The offsets of each sorted partition come from a table of one row per
     # partition; that table, never the ranked rows, is the input of any
