@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossnet.operators import badges, forecast, net, reports, windows
-from grossnet.plans import build, storage
+from grossnet.plans import build, cleaning, storage
 from grossnet.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -60,6 +60,11 @@ def test_sales_and_deductions_are_each_shuffled_once(tables):
     assert sum("hashpartitioning" in line and "date#" in line for line in lines) == 2
 
 
+def test_top_five_reports_read_the_sales_once(tables):
+    plan = plan_of(build.top5_reports(build.clean_net_sales(tables), cleaning.conformed_customers(tables)))
+    assert sum("FileScan" in line and "loaded_at#" in line for line in plan.splitlines()) == 1
+
+
 def test_global_ranking_gathers_only_partition_counts(tables):
     # The offsets of each sorted partition come from a table of one row per
     # partition; that table, never the ranked rows, is the input of any
