@@ -68,7 +68,7 @@ def badge_history(changes: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
     return days.withColumn("total_sold_quantity", total).withColumn("market_badge", badge(F.col("total_sold_quantity"), threshold))
 
 
-def streaming_badge_history(t: Tables, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_badge_history(t: Tables, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Read all that has arrived at ``source`` so far, from where the last call with ``root`` ended, and return the history."""
     store = SalesStore(t.spark, f"{root}/store")
     start_badge_history(t, raw_sales_stream(t.spark, source, files_per_batch), store, f"{root}/changes", f"{root}/checkpoint").awaitTermination()

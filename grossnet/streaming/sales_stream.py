@@ -38,6 +38,9 @@ FORECAST_ERROR_SCHEMA = (
     "customer_code bigint, date date, fiscal_year int, net_err bigint, abs_err bigint, abs_err_pct double"
 )
 
+#: Bytes of files that one batch of a stream takes at most; a larger file is a batch of its own.
+BATCH_SIZE = 4 << 30
+
 
 @dataclass
 class Refresher:
@@ -97,13 +100,16 @@ def forecast_error_refresher(t: Tables, path: str, forecasts: DataFrame) -> Refr
     return Refresher("forecast_error", path, FORECAST_ERROR_SCHEMA, ["date"], compute)
 
 
-def raw_sales_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def raw_sales_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw sales rows as a stream from Parquet files landing in ``source``.
 
     ``source`` is a folder of arriving files, or a single ``.parquet`` file
     (streamed as one batch).  Rows are checked against the raw schema.
+    A batch takes the files that wait, up to BATCH_SIZE of them or, if given, ``files_per_batch``: each
+    batch rewrites the months it touches, so a backlog read file by file would rewrite them once per file.
     """
-    reader = spark.readStream.schema(SCHEMAS["fact_sales_monthly"]).option("maxFilesPerTrigger", files_per_batch)
+    most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    reader = spark.readStream.schema(SCHEMAS["fact_sales_monthly"]).option(*most)
     if os.path.isfile(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
@@ -126,7 +132,7 @@ def start_sales_stream(t: Tables, stream: DataFrame, store: SalesStore, checkpoi
 
 def run_to_end(t: Tables, source: str, root: str, name: str,
                refresher_factory: Callable[[Tables, str], list[Refresher]] | None = None,
-               files_per_batch: int = 1) -> tuple[SalesStore, list[Refresher]]:
+               files_per_batch: int | None = None) -> tuple[SalesStore, list[Refresher]]:
     """Process every file available in ``source`` and stop; resumes from ``root``'s checkpoint."""
     spark = t.spark
     store = SalesStore(spark, os.path.join(root, "store"))

@@ -106,3 +106,14 @@ def test_stream_restarted_halfway_equals_a_full_load(spark, dirty_dir, scratch):
     assert same_bag(store.clean().collect(), clean)
     _, one_result = run_to_end(t, landed, os.path.join(scratch, "one-pass"), "sales", refreshers)
     assert same_bag(result[0].read(spark).collect(), one_result[0].read(spark).collect())
+
+
+def test_a_backlog_of_files_is_merged_in_one_batch(spark, dirty_dir, scratch):
+    t = Tables(spark, dirty_dir)
+    landed = os.path.join(scratch, "arrived")
+    t["fact_sales_monthly"].repartition(3).write.parquet(landed)
+    store, _ = run_to_end(t, landed, os.path.join(scratch, "whole"), "sales")
+    assert len(storage.folders(spark, os.path.join(store.root, "_commits", "merge"))) == 1
+    by_file, _ = run_to_end(t, landed, os.path.join(scratch, "by-file"), "sales", files_per_batch=1)
+    assert len(storage.folders(spark, os.path.join(by_file.root, "_commits", "merge"))) == 3
+    assert same_bag(store.clean().collect(), by_file.clean().collect())
