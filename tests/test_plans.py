@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossnet.operators import badges, forecast, net, reports, windows
-from grossnet.plans import build, cleaning, storage
+from grossnet.plans import build, cleaning, nightly, storage
 from grossnet.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -65,6 +65,15 @@ def test_top_five_reports_read_the_sales_once(tables):
     assert sum("FileScan" in line and "loaded_at#" in line for line in plan.splitlines()) == 1
 
 
+def test_the_nightly_report_counts_stored_rows_without_a_shuffle(dirty_tables, scratch):
+    run, job = nightly.Run(dirty_tables, scratch, "one"), next(j for j in nightly.JOBS if j.name == "load_sales_monthly")
+    job.write(run, run.path("tables", job.name), run.path("left_out", job.name))
+    counts = nightly._counts(run, job)
+    assert "hashpartitioning" not in plan_of(counts)
+    row, keys = counts.first(), dirty_tables["fact_sales_monthly"].select(*job.keys).distinct().count()
+    assert (row.keys_read, row.rows_written + row.keys_left_out) == (keys, keys) and row.keys_left_out > 0
+
+
 def test_global_ranking_gathers_only_partition_counts(tables):
     # The offsets of each sorted partition come from a table of one row per
     # partition; that table, never the ranked rows, is the input of any
