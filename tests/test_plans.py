@@ -65,6 +65,12 @@ def test_top_five_reports_read_the_sales_once(tables):
     assert sum("FileScan" in line and "loaded_at#" in line for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize("query", [net.net_sales, net.post_deduction_invoice])
+def test_a_sale_is_priced_before_its_deductions_repeat_it(tables, query):
+    plan = query(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS net_invoice_sales") > plan.index("Join Inner")
+
+
 def test_the_nightly_report_counts_stored_rows_without_a_shuffle(dirty_tables, scratch):
     run, job = nightly.Run(dirty_tables, scratch, "one"), next(j for j in nightly.JOBS if j.name == "load_sales_monthly")
     job.write(run, run.path("tables", job.name), run.path("left_out", job.name))
