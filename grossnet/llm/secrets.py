@@ -174,7 +174,7 @@ def scan(docs: DataFrame, model: Markov) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in blocks(batches):
             all_spans = _found(batch.column("text"), model)
             base = [[x for x in spans if x[0] != "random"] for spans in all_spans]
             counts = {f"n_{kind}": pa.array([sum(x[0] == kind for x in spans) for spans in all_spans], pa.int64()) for kind in KINDS}
@@ -191,7 +191,7 @@ def redact(docs: DataFrame, model: Markov, put: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``put``; all else stays. Null texts stay null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in blocks(batches):  # so that few texts are held twice
             at = batch.schema.get_field_index("text")
             column, out = batch.column(at), []
             for text, spans in zip(column, _found(column, model)):
