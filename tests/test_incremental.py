@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from grossnet.plans import cleaning, storage
-from grossnet.plans.incremental import SalesStore, merge_sales_batch
+from grossnet.plans import build, cleaning, storage
+from grossnet.plans.incremental import SalesStore, merge_sales_batch, net_sales_late_refresh
 from grossnet.streaming.sales_stream import monthly_gross_refresher, run_to_end
 from grossnet.sources.tables import Tables
 
@@ -80,6 +81,29 @@ def test_a_merge_stopped_after_staging_resumes_once(spark, dirty_dir, scratch):
     assert same_bag(resumed.quarantine().collect(), quarantine)
 
 
+def test_a_net_sales_refresh_that_stopped_is_redone_without_a_staged_copy(spark, dirty_dir, scratch, monkeypatch):
+    t = Tables(spark, dirty_dir)
+    first, second, third = _batches(t)
+    store, net_path = SalesStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "net")
+    early = t.replace(fact_sales_monthly=first)
+    build.build_net_sales_table(early, net_path, os.path.join(scratch, "missing"), store.load(early))
+    done = storage.mark_done
+
+    def stops(session, marker):
+        if "net_sales" in marker:
+            raise RuntimeError("stopped")
+        done(session, marker)
+
+    monkeypatch.setattr(storage, "mark_done", stops)
+    rest = second.unionByName(third)
+    with pytest.raises(RuntimeError):
+        net_sales_late_refresh(t, store, net_path, rest, "b1")
+    monkeypatch.setattr(storage, "mark_done", done)
+    refreshed = net_sales_late_refresh(t, store, net_path, rest, "b1")
+    assert same_bag(refreshed.collect(), build.clean_net_sales(t).select(*refreshed.columns).collect())
+    assert not storage.exists(spark, store.staging("net_sales", "b1"))
+
+
 def test_stream_restarted_halfway_equals_a_full_load(spark, dirty_dir, scratch):
     t = Tables(spark, dirty_dir)
     clean, _ = _full(t)

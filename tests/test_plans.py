@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grossnet.operators import badges, forecast, net, reports, windows
@@ -60,6 +61,18 @@ def test_sales_and_deductions_are_each_shuffled_once(tables):
     assert sum("hashpartitioning" in line and "date#" in line for line in lines) == 2
 
 
+def test_derived_columns_are_added_after_the_last_shuffle(spark, scratch, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: (plans.append(w._df), write(w, path))[1])
+    rows = spark.range(8).withColumn("month", F.col("id") % 2)
+    storage.write_table(rows, os.path.join(scratch, "t"), ["month"], lambda r: r.withColumn("twice", F.col("id") * 2))
+    lines = plan_of(plans[0]).splitlines()
+    at = [next(i for i, line in enumerate(lines) if text in line) for text in ("AS twice", "hashpartitioning")]
+    assert at == sorted(at)
+    assert storage.read_table(spark, os.path.join(scratch, "t"), "twice bigint").agg(F.sum("twice")).first()[0] == 56
+
+
 def test_top_five_reports_read_the_sales_once(tables):
     plan = plan_of(build.top5_reports(build.clean_net_sales(tables), cleaning.conformed_customers(tables)))
     assert sum("FileScan" in line and "loaded_at#" in line for line in plan.splitlines()) == 1
